@@ -1,0 +1,49 @@
+"""Joins of the readings with the station list.
+
+The station list is a dimension: far smaller than the readings but growing
+with the network, so it is broadcast only after its size has been checked.
+Above the bound the join shuffles, with the dimension replicated over a
+salt so that one station holding a large share of readings does not land in
+a single task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows up to which a broadcast is safe (a few tens of MB).
+MAX_BROADCAST_ROWS = 200_000
+# Number of ways a hot key is spread when the dimension is too large.
+SALT_BUCKETS = 32
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows.
+
+    Only ``max_rows + 1`` rows are ever counted, so the check is cheap even
+    on a large input.
+    """
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Equi-join ``fact`` with the dimension ``dim`` on ``on``.
+
+    Broadcasts ``dim`` when it has at most ``max_rows`` rows.  Otherwise the
+    fact rows get a salt derived from their own content and the dimension is
+    replicated once per salt, so each key is spread over ``salt_buckets``
+    tasks; every fact row still meets every dimension row of its key.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), keys, how)
+    salt = "_isobar_salt"
+    salted_fact = fact.withColumn(salt, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)))
+    salted_dim = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+    return salted_fact.join(salted_dim, keys + [salt], how).drop(salt)
