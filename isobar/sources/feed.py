@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from isobar.functions.dates import date_tokens, parse_date
 from isobar.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_float, parse_integer
 from isobar.functions.text import strip_carriage_return, trim_control, trim_spaces_tabs
+
+__all__ = [
+    "BAD_STATUSES",
+    "LINE_STATUSES",
+    "line_status",
+    "read_weather_files",
+    "read_weather_lines",
+    "strip_carriage_return",
+    "typed_weather_fields",
+]
 from isobar.schemas import FLOAT_FIELDS, INTEGER_FIELDS, WEATHER_FIELDS
 
 HEADER_MARK = "temperature_2m_mean"
