@@ -64,3 +64,60 @@ def flag_above(c, threshold: float = 15.0) -> Column:
     Spark orders NaN above every number, so NaN counts as above.
     """
     return (_col(c) > F.lit(threshold)).cast("int")
+
+
+# Decimal type for exact sums of written values: ten decimals, up to 1e20.
+EXACT_DECIMAL = "decimal(30,10)"
+
+
+def exact_decimal(c) -> Column:
+    """A double at its shortest written decimal, as an exact decimal; NULL
+    for NaN, infinities and values too large for :data:`EXACT_DECIMAL`."""
+    return _col(c).cast("string").try_cast(EXACT_DECIMAL)
+
+
+def exact_sum_parts(c, prefix: str) -> list:
+    """Aggregates from which :func:`exact_sum` and :func:`exact_mean` are
+    rebuilt: the exact decimal sum of finite values, the count of values,
+    the count of values that are not finite decimals, and the plain double
+    sum.  All of them add up across partial results, so the totals do not
+    depend on how rows are split or ordered."""
+    x = _col(c)
+    d = exact_decimal(x)
+    return [
+        F.sum(d).alias(f"{prefix}_exact"),
+        F.count(x).alias(f"{prefix}_n"),
+        F.count_if(x.isNotNull() & d.isNull()).alias(f"{prefix}_inexact"),
+        F.sum(x).alias(f"{prefix}_double"),
+    ]
+
+
+def merge_sum_parts(prefix: str) -> list:
+    """Aggregates that merge :func:`exact_sum_parts` columns."""
+    return [
+        F.sum(f"{prefix}_exact").alias(f"{prefix}_exact"),
+        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
+        F.sum(f"{prefix}_inexact").alias(f"{prefix}_inexact"),
+        F.sum(f"{prefix}_double").alias(f"{prefix}_double"),
+    ]
+
+
+def exact_sum(prefix: str) -> Column:
+    """Sum of written decimal values, exact unless a NaN, an infinity or an
+    oversized value forces the plain double sum."""
+    return F.when(F.col(f"{prefix}_inexact") > 0, F.col(f"{prefix}_double")).otherwise(
+        F.col(f"{prefix}_exact").cast("double")
+    )
+
+
+def exact_mean_hundredths(prefix: str) -> Column:
+    """Mean of written decimal values rounded to hundredths with halves
+    toward +infinity, computed exactly; falls back to the double mean (NaN
+    giving 0.0) when a value is not a finite decimal."""
+    n = F.col(f"{prefix}_n")
+    double_mean = F.col(f"{prefix}_double") / n
+    exact_mean = F.col(f"{prefix}_exact") / n
+    exact_rounded = F.floor(exact_mean * 100 + F.lit(0.5)).cast("double") / F.lit(100.0)
+    return F.when(n == 0, F.lit(None).cast("double")).when(
+        F.col(f"{prefix}_inexact") > 0, round_hundredths(double_mean)
+    ).otherwise(exact_rounded)

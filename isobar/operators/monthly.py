@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions.dates import date_tokens
-from isobar.functions.numbers import decimal_value, round_hundredths
+from isobar.functions.numbers import decimal_value, exact_mean_hundredths, exact_sum, exact_sum_parts
 from isobar.operators.locations import attach_district
 
 MONTHLY_COLUMNS = ["district", "year", "month", "total_precipitation_hours", "mean_temperature"]
@@ -55,19 +55,36 @@ def district_monthly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def district_monthly(readings: DataFrame) -> DataFrame:
-    """The monthly district table: plain sum of hours and the mean
-    temperature rounded to hundredths with halves up (NaN gives 0.0)."""
-    totals = district_monthly_totals(readings)
-    return totals.select(
+def monthly_sum_parts(readings: DataFrame, keys=("district", "year", "month")) -> DataFrame:
+    """Per key, the additive parts of the hour total and the temperature
+    mean (see :func:`isobar.functions.numbers.exact_sum_parts`)."""
+    return readings.groupBy(*keys).agg(
+        *exact_sum_parts("precipitation_hours", "h"), *exact_sum_parts("temperature_mean", "t")
+    )
+
+
+def monthly_from_parts(parts: DataFrame) -> DataFrame:
+    """The monthly district table from additive parts."""
+    return parts.select(
         "district",
         "year",
         "month",
-        "total_precipitation_hours",
-        round_hundredths("mean_temperature").alias("mean_temperature"),
+        exact_sum("h").alias("total_precipitation_hours"),
+        exact_mean_hundredths("t").alias("mean_temperature"),
     )
 
 
+def district_monthly(readings: DataFrame) -> DataFrame:
+    """The monthly district table: sum of hours and the mean temperature
+    rounded to hundredths with halves up (NaN gives 0.0).
+
+    Sums are taken exactly over the written decimal values, so neither the
+    total nor a rounding at an exact half depends on the order in which
+    partial sums meet.
+    """
+    return monthly_from_parts(monthly_sum_parts(readings))
+
+
 def report_key(district="district", year="year", month="month"):
     """The text ``district,year,month`` that orders the monthly outputs, so
     months run 1, 10, 11, 12, 2..."""

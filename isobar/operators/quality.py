@@ -23,12 +23,26 @@ def _value_text(field: T.StructField, c):
     return c.cast("string")
 
 
+def _distinct_key(field: T.StructField, c):
+    """Text that is equal exactly when the values are equal: NaN is left
+    out, -0.0 counts as 0.0, timestamps and numbers compare by value."""
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(c), (c + F.lit(0.0).cast(field.dataType)).cast("string"))
+    return c.cast("string")
+
+
 def quality_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, NaNs, distinct non-NULL non-NaN
     values, and the smallest and largest such value as text (ordered by the
-    column's own type).  All statistics come from a single aggregation."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    column's own type).
+
+    Counts and extremes come from one flat aggregation.  Distinct values are
+    counted on a stacked ``(column, value)`` table: duplicates collapse
+    map-side before the shuffle, and no per-column expansion of the whole
+    aggregation is planned.
+    """
     fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
@@ -36,24 +50,38 @@ def quality_profile(df: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
             (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("bigint")).alias(f"nan{i}"),
-            F.count_distinct(v).alias(f"d{i}"),
             _value_text(f, F.min(v)).alias(f"lo{i}"),
             _value_text(f, F.max(v)).alias(f"hi{i}"),
         ]
     stats = df.agg(*aggs)
     per_column = [
         F.struct(
+            F.lit(i).alias("i"),
             F.lit(f.name).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
             F.col(f"nan{i}").cast("bigint").alias("nan_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
             F.col(f"lo{i}").alias("min_text"),
             F.col(f"hi{i}").alias("max_text"),
         )
         for i, f in enumerate(fields)
     ]
-    return stats.select("rows", F.explode(F.array(*per_column)).alias("p")).select(
-        "p.column_name", "rows", "p.null_count", "p.nan_count", "p.distinct_count", "p.min_text", "p.max_text"
+    profile = stats.select("rows", F.explode(F.array(*per_column)).alias("p")).select("rows", "p.*")
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), _distinct_key(f, F.col(f.name)).alias("v")) for i, f in enumerate(fields)])
+        ).alias("s")
+    ).select("s.i", "s.v")
+    distinct = (
+        stacked.where(F.col("v").isNotNull()).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+    return profile.join(F.broadcast(distinct), "i", "left").select(
+        "column_name",
+        "rows",
+        "null_count",
+        "nan_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_text",
+        "max_text",
     )
 
 

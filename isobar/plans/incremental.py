@@ -12,9 +12,10 @@ the days applied:
   station-month that day touched; a district-month is recomputed from the
   sums of all applied days, since counts and sums add up.
 
-Every pending arrival day becomes its own delta partition, yet all of them
-are written by one distributed job.  A rerun rewrites the same partitions
-with the same rows, and a restart skips days already recorded as applied.
+Each arrival day keeps its own delta rows, and all pending days are written
+by one distributed job as one commit.  Days already recorded as applied are
+skipped, so a rerun adds nothing and a restart resumes at the first day not
+applied.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from isobar.functions.dates import date_tokens
-from isobar.functions.numbers import decimal_value, round_hundredths
+from isobar.functions.numbers import decimal_value, merge_sum_parts
 from isobar.operators.dedup import ARRIVAL_ORDER, latest_per_key, with_parsed_date
 from isobar.operators.locations import attach_district, district_lookup
-from isobar.operators.monthly import MONTHLY_COLUMNS, sort_by_report_key
+from isobar.operators.monthly import MONTHLY_COLUMNS, monthly_from_parts, monthly_sum_parts, sort_by_report_key
 from isobar.schemas import WEATHER_COLUMNS
 from isobar.session import run_dir
 from isobar.sources.tables import read_locations, read_observations
@@ -34,7 +35,14 @@ DAY = "arrival_day"
 
 
 class ArrivalDayLog:
-    """A folder of per-arrival-day delta partitions and the days applied."""
+    """A folder of delta commits and the arrival days they applied.
+
+    Each :meth:`apply` writes one commit partition holding the deltas of
+    all its arrival days (the day stays a column), then records those days
+    with the commit id.  Readers see only recorded commits, so a crash
+    between the two writes leaves nothing visible, and a retried commit
+    rewrites the same partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,9 +56,13 @@ class ArrivalDayLog:
                 return None
             raise
 
+    def _log(self) -> DataFrame:
+        log = self._read("_applied")
+        return log if log is not None else self.spark.createDataFrame([], f"{DAY} date, commit bigint")
+
     def applied_days(self) -> DataFrame:
-        days = self._read("_applied")
-        return days.select(DAY).distinct() if days is not None else self.spark.createDataFrame([], f"{DAY} date")
+        """Distinct arrival days already applied."""
+        return self._log().select(DAY).distinct()
 
     def pending(self, arrivals: DataFrame, until=None) -> DataFrame:
         """Arrivals of days not applied yet (up to ``until`` inclusive)."""
@@ -60,28 +72,22 @@ class ArrivalDayLog:
         return rows.join(F.broadcast(self.applied_days()), DAY, "left_anti")
 
     def apply(self, deltas: DataFrame) -> None:
-        """Write each day's delta as its own partition, then record the
-        days.  Rewriting a day replaces only that day's partition.  Range
-        partitioning on the day gives each task a contiguous run of days,
-        so the number of files grows with the days, not days times tasks."""
-        (
-            deltas.repartitionByRange(DAY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(f"{self.path}/deltas")
-        )
-        days = self._read("deltas")
-        if days is not None:
-            done = deltas.select(DAY).distinct()
-            done.write.mode("append").parquet(f"{self.path}/_applied")
+        """Write the deltas of every pending day as one commit, then record
+        the days it applied."""
+        top = self._log().agg(F.max("commit")).first()[0]
+        commit = 0 if top is None else int(top) + 1
+        deltas.write.mode("overwrite").parquet(f"{self.path}/deltas/commit={commit}")
+        written = self.spark.read.parquet(f"{self.path}/deltas/commit={commit}")
+        days = written.select(DAY).distinct().withColumn("commit", F.lit(commit).cast("bigint"))
+        days.write.mode("append").parquet(f"{self.path}/_applied")
 
     def deltas(self):
-        """Deltas of the applied days."""
+        """Deltas of the recorded commits."""
         rows = self._read("deltas")
         if rows is None:
             return None
-        return rows.join(F.broadcast(self.applied_days()), DAY, "left_semi")
+        commits = self._log().select("commit").distinct()
+        return rows.join(F.broadcast(commits), "commit", "left_semi").drop("commit")
 
 
 def upsert_days(log: ArrivalDayLog, observations: DataFrame, until=None) -> None:
@@ -100,7 +106,7 @@ def current_daily_table(log: ArrivalDayLog) -> DataFrame:
     applied days."""
     deltas = log.deltas()
     winners = latest_per_key(deltas.drop(DAY), ["location_id", "date"])
-    return winners.select(*WEATHER_COLUMNS, *ARRIVAL_ORDER)
+    return winners.select(*WEATHER_COLUMNS, "source_file", "line_no", "received_at")
 
 
 def clean_table_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,25 +138,18 @@ def monthly_deltas(log: ArrivalDayLog, observations: DataFrame, since_year: int
         & F.col("h").isNotNull()
         & (F.col("year") >= since_year)
     )
-    pending = log.pending(rows, until)
-    deltas = pending.groupBy(DAY, "location_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("h").alias("hours"), F.sum("t").alias("temp_sum")
-    )
-    log.apply(deltas)
+    pending = log.pending(rows, until).withColumnsRenamed({"h": "precipitation_hours", "t": "temperature_mean"})
+    log.apply(monthly_sum_parts(pending, [DAY, "location_id", "year", "month"]))
 
 
 def current_monthly_table(log: ArrivalDayLog, locations: DataFrame) -> DataFrame:
     """The monthly district table from all applied days: hours summed, the
     mean temperature from summed parts, rounded to hundredths halves up."""
     deltas = log.deltas()
-    per_station = deltas.groupBy("location_id", "year", "month").agg(
-        F.sum("n").alias("n"), F.sum("hours").alias("hours"), F.sum("temp_sum").alias("temp_sum")
-    )
+    parts = [*merge_sum_parts("h"), *merge_sum_parts("t")]
+    per_station = deltas.groupBy("location_id", "year", "month").agg(*parts)
     named = attach_district(per_station, district_lookup(locations), "inner")
-    monthly = named.groupBy("district", "year", "month").agg(
-        F.sum("hours").alias("total_precipitation_hours"),
-        round_hundredths(F.sum("temp_sum") / F.sum("n")).alias("mean_temperature"),
-    )
+    monthly = monthly_from_parts(named.groupBy("district", "year", "month").agg(*parts))
     return sort_by_report_key(monthly).select(*MONTHLY_COLUMNS)
 
 

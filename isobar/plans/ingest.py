@@ -21,7 +21,7 @@ with l as (
 ), f as (
   select *, string_split(line, ',') as p from l
 ), t as (
-  select *, list_transform(p, x -> regexp_replace(x, '^[ \\t]+|[ \\t]+$', '', 'g')) as q from f
+  select *, list_transform(p, lambda x: regexp_replace(x, '^[ \\t]+|[ \\t]+$', '', 'g')) as q from f
 )
 select file_name, line_no, received_at,
   case
@@ -29,7 +29,7 @@ select file_name, line_no, received_at,
     when regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') = '' then 'blank'
     when len(p) <> 21 then 'field_count'
     when not regexp_matches(q[2], '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') or try_strptime(q[2], '%m/%d/%Y') is null then 'bad_date'
-    when len(list_filter(list_zip(q, range(0, 21)), z ->
+    when len(list_filter(list_zip(q, range(0, 21)), lambda z:
            z[2] in (0, 2, 16) and z[1] <> '' and not regexp_matches(z[1], '^[+-]?[0-9]+$')
         or z[2] between 3 and 18 and z[2] <> 16 and z[1] <> '' and not regexp_matches(z[1], '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))) > 0
       then 'bad_number'

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions.text import monthly_sentence, peak_sentence
-from isobar.operators.locations import district_lookup
+from isobar.operators.locations import attach_district, district_lookup
 from isobar.operators.monthly import (
     MONTHLY_COLUMNS,
     district_monthly,
+    filter_since_year,
     monthly_from_observations,
     peak_precipitation,
     sort_by_report_key,
 )
 from isobar.session import run_dir
 from isobar.sinks import write_monthly_text, write_report_text
-from isobar.sources.files import read_monthly_text
+from isobar.sources.feed import read_weather_lines as read_line_records
+from isobar.sources.files import read_district_lookup, read_monthly_text, read_weather_text_lines
 from isobar.sources.tables import read_locations, read_observations
 
 # Reference SQL (DuckDB) for the monthly district table, over the views
@@ -31,20 +33,33 @@ with names as (
   select location_id,
          string_split(regexp_replace(date, '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g'), '/') as p,
          cast(cast(temperature_mean as varchar) as double) as t,
-         cast(cast(precipitation_hours as varchar) as double) as h
+         cast(cast(precipitation_hours as varchar) as double) as h,
+         try_cast(cast(temperature_mean as varchar) as decimal(30,10)) as te,
+         try_cast(cast(precipitation_hours as varchar) as decimal(30,10)) as he
   from observations
 ), rows as (
-  select location_id, try_cast(p[1] as integer) as month, try_cast(p[3] as integer) as year, t, h
+  select location_id, try_cast(p[1] as integer) as month, try_cast(p[3] as integer) as year, t, h, te, he
   from toks
   where len(p) >= 3 and regexp_matches(p[1], '^[+-]?[0-9]+$') and regexp_matches(p[3], '^[+-]?[0-9]+$')
     and t is not null and h is not null
 )
-select l.district, cast(r.year as integer) as year, cast(r.month as integer) as month,
-       sum(r.h) as total_precipitation_hours,
-       floor(avg(r.t) * 100 + 0.5)::double / 100 as mean_temperature
-from rows r join lookup l using (location_id)
-where r.year >= 2014
-group by all
+select district, year, month,
+       case when nh > nhe then sh else she::double end as total_precipitation_hours,
+       case when nt > nte then (case when isnan(mean_t) then 0.0 else floor(mean_t * 100 + 0.5)::double / 100 end)
+            when a >= 0 then (a // b)::double / 100
+            else (-((-a + b - 1) // b))::double / 100 end as mean_temperature
+from (
+  select *, ste_scaled * 200 + nte * 10000000000 as a, 2 * nte * 10000000000 as b
+  from (
+    select l.district, cast(r.year as integer) as year, cast(r.month as integer) as month,
+           count(r.t) as nt, count(r.te) as nte, avg(r.t) as mean_t,
+           (sum(r.te) * 10000000000)::hugeint as ste_scaled,
+           count(r.h) as nh, count(r.he) as nhe, sum(r.h) as sh, sum(r.he) as she
+    from rows r join lookup l using (location_id)
+    where r.year >= 2014
+    group by all
+  )
+)
 """
 
 
@@ -115,3 +130,39 @@ def peak_precipitation_report(spark: SparkSession, source_dir: str) -> DataFrame
     run_monthly_table(read_observations(spark, source_dir), read_locations(spark, source_dir), f"{base}/monthly")
     report = run_peak_report(spark, f"{base}/monthly", f"{base}/peak")
     return report
+
+
+def line_path_from_files(spark: SparkSession, weather_path: str, locations_path: str) -> DataFrame:
+    """Line-path readings straight from delivered CSV files, with districts
+    from the station list CSV.
+
+    The station id stays trimmed text on both sides, so ``01`` does not
+    match ``1``; when the list names an id twice, its last line wins.
+    """
+    raw = read_weather_text_lines(spark, weather_path)
+    feed = raw.select(
+        "file_name",
+        F.col("position").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        "line",
+    )
+    readings = filter_since_year(read_line_records(feed))
+    lookup = read_district_lookup(spark, locations_path)
+    return attach_district(readings, lookup, "inner")
+
+
+def run_monthly_table_from_files(spark: SparkSession, weather_path: str, locations_path: str, out: str) -> DataFrame:
+    """The monthly key/value text computed from delivered CSV files; fails
+    if ``out`` exists."""
+    monthly = sort_by_report_key(district_monthly(line_path_from_files(spark, weather_path, locations_path)))
+    monthly = monthly.select(*MONTHLY_COLUMNS)
+    write_monthly_text(monthly, out)
+    return monthly
+
+
+def run_monthly_report_from_files(spark: SparkSession, weather_path: str, locations_path: str, out: str) -> DataFrame:
+    """The sentence report computed from delivered CSV files."""
+    monthly = district_monthly(line_path_from_files(spark, weather_path, locations_path))
+    report = monthly_report(monthly)
+    write_report_text(report, out)
+    return report
