@@ -1,0 +1,44 @@
+"""A small result table rewritten as numbered versions.
+
+Each write goes to ``v=<version>``; readers take the highest version.  A
+streaming query that rewrites its whole result (or merges updates into the
+previous version) on every trigger uses the epoch id as the version, so a
+replayed epoch rewrites the same version and a crash mid-write leaves the
+previous version readable.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/v={int(version)}")
+
+    def latest(self, before: int = None):
+        """The highest version (below ``before`` if given), or None."""
+        try:
+            versions = self.spark.read.parquet(self.path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        if before is not None:
+            versions = versions.where(F.col("v") < before)
+        top = versions.select(F.max("v")).first()[0]
+        if top is None:
+            return None
+        return versions.where(F.col("v") == top).drop("v")
+
+    def upsert(self, updates: DataFrame, keys, version: int) -> None:
+        """Write a version holding the previous version's rows with the rows
+        of ``updates`` replacing those of the same ``keys``."""
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        previous = self.latest(before=version)
+        merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        self.write(merged, version)
