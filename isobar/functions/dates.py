@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.text import trim_control, trim_spaces_tabs
+from isobar.functions.text import trim_spaces_tabs
 
 # Month and day of one or two digits, a four-digit year, nothing else.
 STRICT_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -44,17 +44,22 @@ def add_calendar_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
+# Date text for the line path: after trimming spaces and control
+# characters, at least three '/'-separated tokens whose first (month) and
+# third (year) are integers; the day token and any further ones are free.
+_EDGE = r"[\p{Cntrl}\x80-\x9f ]"
+DATE_TOKENS_PATTERN = rf"^{_EDGE}*([+-]?[0-9]+)/[^/]*/([+-]?[0-9]+)(?:/.*|{_EDGE}*)$"
+
+
 def date_tokens(c):
     """Month and year from the '/'-separated tokens 0 and 2 of the trimmed
     date text, with no calendar check: 2/30/2015 is February 2015 and month
     13 stays.  Returns ``(month, year)`` columns, NULL unless both tokens are
-    integers and there are at least three tokens."""
-    parts = F.split(trim_control(_col(c)), "/", -1)
-    enough = F.size(parts) >= 3
-    month_text = F.get(parts, 0)
-    year_text = F.get(parts, 2)
-    month = F.when(enough & month_text.rlike(r"^[+-]?[0-9]+$"), month_text.try_cast("int"))
-    year = F.when(enough & year_text.rlike(r"^[+-]?[0-9]+$"), year_text.try_cast("int"))
+    integers and there are at least three tokens.  One anchored regular
+    expression does the trimming, splitting and checking."""
+    text = _col(c)
+    month = F.regexp_extract(text, DATE_TOKENS_PATTERN, 1).try_cast("int")
+    year = F.regexp_extract(text, DATE_TOKENS_PATTERN, 2).try_cast("int")
     return month, year
 
 

@@ -77,7 +77,11 @@ def gap_filled_series(days: DataFrame) -> DataFrame:
     value = F.when(valid("temperature_mean").isNotNull(), F.col("temperature_mean").cast("double"))
     values = days.select("location_id", "date", value.alias("v"))
     before = _by_station().rowsBetween(Window.unboundedPreceding, 0)
-    after = _by_station().rowsBetween(1, Window.unboundedFollowing)
+    # The nearest valued day after each row, as a running frame over the
+    # reversed order: a frame that grows from the start is evaluated
+    # incrementally, one that shrinks towards the end would be recomputed
+    # for every row.
+    after = Window.partitionBy("location_id").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     valued_day = F.when(F.col("v").isNotNull(), F.col("date"))
     base = values.select(
         "location_id",
@@ -86,8 +90,8 @@ def gap_filled_series(days: DataFrame) -> DataFrame:
         F.lead("date").over(_by_station()).alias("next_reported"),
         F.last("v", ignorenulls=True).over(before).alias("v0"),
         F.last(valued_day, ignorenulls=True).over(before).alias("d0"),
-        F.first("v", ignorenulls=True).over(after).alias("v1"),
-        F.first(valued_day, ignorenulls=True).over(after).alias("d1"),
+        F.last("v", ignorenulls=True).over(after).alias("v1"),
+        F.last(valued_day, ignorenulls=True).over(after).alias("d1"),
     )
     last_day = F.coalesce(F.date_sub("next_reported", 1), F.col("reported"))
     expanded = base.withColumn("date", F.explode(F.sequence("reported", last_day)))

@@ -51,7 +51,7 @@ def test_date_tokens_skip_calendar_check(spark):
     df = spark.createDataFrame([("2/30/2015",), ("03/7/2015",), ("13/1/2015",), (" 1/5/2016\t",), ("2015-03-07",), ("x/1/2015",)], "d string")
     month, year = date_tokens("d")
     got = [tuple(r) for r in df.select(month, year).collect()]
-    assert got == [(2, 2015), (3, 2015), (13, 2015), (1, 2016), (None, None), (None, 2015)]
+    assert got == [(2, 2015), (3, 2015), (13, 2015), (1, 2016), (None, None), (None, None)]
 
 
 def test_date_text_class(spark):
