@@ -18,7 +18,7 @@ from isobar.session import run_dir
 from isobar.sinks import write_monthly_text, write_report_text
 from isobar.sources.feed import read_weather_lines as read_line_records
 from isobar.sources.files import read_district_lookup, read_monthly_text, read_weather_text_lines
-from isobar.sources.tables import read_locations, read_observations
+from isobar.sources.tables import read_feed_lines, read_locations, read_observations
 
 # Reference SQL (DuckDB) for the monthly district table, over the views
 # ``observations`` and ``locations``.
@@ -166,3 +166,24 @@ def run_monthly_report_from_files(spark: SparkSession, weather_path: str, locati
     report = monthly_report(monthly)
     write_report_text(report, out)
     return report
+
+
+def monthly_table_from_feed(feed: DataFrame, locations: DataFrame) -> DataFrame:
+    """The monthly district table from delivered files by the line-path
+    rules: each line of the earliest delivery of a file counts once, and
+    station ids match as trimmed text, so ``01`` is not station 1."""
+    from isobar.plans.ingest import first_deliveries
+
+    readings = filter_since_year(read_line_records(first_deliveries(feed)))
+    lookup = district_lookup(locations).select(F.col("location_id").cast("string").alias("location_id"), "district")
+    named = attach_district(readings, lookup, "inner")
+    return sort_by_report_key(district_monthly(named)).select(*MONTHLY_COLUMNS)
+
+
+def monthly_district_table_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: the monthly district table computed from the delivered files,
+    written as key/value text."""
+    out = run_dir(spark, "monthly_district_table_from_feed")
+    monthly = monthly_table_from_feed(read_feed_lines(spark, source_dir), read_locations(spark, source_dir))
+    write_monthly_text(monthly, out)
+    return read_monthly_text(spark, out)
