@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Scan ``{source_dir}/{name}.parquet``; filters and projections applied
-    later are pushed into the scan by the optimizer."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    later are pushed into the scan by the optimizer.
+
+    A Parquet row group is read by one task, so a small table stored as one
+    large row group would leave every core but one idle.  With ``spread``,
+    a scan with fewer splits than the session's default parallelism is
+    dealt round-robin over that many tasks (one small shuffle, no key, so
+    no skew).  A large table already has far more splits than cores and is
+    left as it is.
+    """
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_observations(spark: SparkSession, source_dir: str) -> DataFrame:
