@@ -7,10 +7,16 @@ from pyspark.sql import types as T
 
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace a Parquet dataset.  With ``partition_by`` only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite)."""
-    writer = df.write.mode("overwrite")
+    present in ``df`` are replaced (dynamic partition overwrite), and rows
+    are first rebalanced on the partition columns: each output partition is
+    written by a few tasks instead of every task writing a small file into
+    every partition, while adaptive execution still splits a large
+    partition into advisory-sized pieces."""
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        df = df.hint("rebalance", *partition_by)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
 
 
