@@ -17,22 +17,37 @@ from isobar.operators.locations import attach_district
 MONTHLY_COLUMNS = ["district", "year", "month", "total_precipitation_hours", "mean_temperature"]
 
 
+def add_date_tokens(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add ``month`` and ``year`` from the tokens of the date text, with no
+    calendar check (see :func:`isobar.functions.dates.date_tokens`)."""
+    month, year = date_tokens(date_col)
+    return df.withColumns({"year": year, "month": month})
+
+
+def drop_bad_records(df: DataFrame) -> DataFrame:
+    """Drop the whole reading when its mean temperature, precipitation hours,
+    year or month is missing or did not parse (NaN counts as a number)."""
+    return df.where(
+        F.col("year").isNotNull()
+        & F.col("month").isNotNull()
+        & F.col("temperature_mean").isNotNull()
+        & F.col("precipitation_hours").isNotNull()
+    )
+
+
 def line_path_readings(observations: DataFrame) -> DataFrame:
     """Readings kept by the line-path rules: ``location_id``, ``year``,
-    ``month`` from the date tokens, and the two measures as doubles."""
-    month, year = date_tokens("date")
-    return observations.select(
+    ``month`` from the date tokens, and the two measures as doubles at their
+    written decimal value."""
+    tokens = add_date_tokens(observations.select("location_id", "date", "temperature_mean", "precipitation_hours"))
+    typed = tokens.select(
         "location_id",
-        year.alias("year"),
-        month.alias("month"),
+        "year",
+        "month",
         decimal_value("temperature_mean").alias("temperature_mean"),
         decimal_value("precipitation_hours").alias("precipitation_hours"),
-    ).where(
-        F.col("year").isNotNull()
-        & F.col("month").isNotNull()
-        & F.col("temperature_mean").isNotNull()
-        & F.col("precipitation_hours").isNotNull()
     )
+    return drop_bad_records(typed)
 
 
 def filter_since_year(df: DataFrame, year: int = 2014) -> DataFrame:

@@ -187,3 +187,15 @@ def monthly_district_table_from_feed(spark: SparkSession, source_dir: str) -> Da
     monthly = monthly_table_from_feed(read_feed_lines(spark, source_dir), read_locations(spark, source_dir))
     write_monthly_text(monthly, out)
     return read_monthly_text(spark, out)
+
+
+def monthly_sentences(monthly: DataFrame) -> DataFrame:
+    """Add the monthly report ``sentence`` to monthly district rows."""
+    return monthly.withColumn(
+        "sentence", monthly_sentence("district", "total_precipitation_hours", "mean_temperature", "month")
+    )
+
+
+def peak_sentences(peak: DataFrame) -> DataFrame:
+    """Add the peak report ``sentence`` to peak rows."""
+    return peak.withColumn("sentence", peak_sentence("month", "year", "total_precipitation_hours"))
