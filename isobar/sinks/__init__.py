@@ -1,5 +1,7 @@
 """Writers for result tables and report text."""
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +27,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     JSON text."""
     out = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
-            out.append(F.to_json(F.col(field.name)).alias(field.name))
-        elif field.dataType.typeName() == "vector":
-            from pyspark.ml.functions import vector_to_array
-
+        if isinstance(field.dataType, VectorUDT):
             out.append(F.to_json(vector_to_array(F.col(field.name))).alias(field.name))
+        elif isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            out.append(F.to_json(F.col(field.name)).alias(field.name))
         else:
             out.append(F.col(field.name))
     return df.select(*out)
