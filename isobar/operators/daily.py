@@ -290,3 +290,23 @@ def approx_temperature_quantiles(readings: DataFrame, accuracy: int = 10000) ->
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
         .select("district", "month", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def wettest_week_per_district(readings: DataFrame) -> DataFrame:
+    """Per district and ISO year, the ISO week (Monday to Sunday) with the
+    most precipitation hours; ties go to the earliest week."""
+    week_start = F.date_trunc("week", F.col("date")).cast("date")
+    weekly = readings.groupBy("district", week_start.alias("week_start")).agg(
+        F.coalesce(F.sum(valid("precipitation_hours")), F.lit(0.0)).alias("total_precipitation_hours"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    iso_year = F.year(F.date_add("week_start", 3))
+    best = F.max(F.struct("total_precipitation_hours", F.negative(F.unix_date("week_start")).alias("k"), "readings"))
+    return weekly.groupBy("district", iso_year.alias("iso_year")).agg(best.alias("b")).select(
+        "district",
+        "iso_year",
+        F.weekofyear(F.date_from_unix_date(-F.col("b.k"))).alias("week"),
+        F.date_from_unix_date(-F.col("b.k")).alias("week_start"),
+        F.col("b.total_precipitation_hours").alias("total_precipitation_hours"),
+        F.col("b.readings").alias("readings"),
+    )

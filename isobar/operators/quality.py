@@ -204,3 +204,26 @@ def delivery_file_audit(feed: DataFrame) -> DataFrame:
         F.min(F.when(ok, F.col("date"))).alias("first_date"),
         F.max(F.when(ok, F.col("date"))).alias("last_date"),
     )
+
+
+def station_freshness(observations: DataFrame, as_of, silent_after_days: int = 7) -> DataFrame:
+    """Per station: last reported day, last arrival, days from the last
+    reported day to ``as_of`` (a date), rows landed in the 30 days up to
+    ``as_of``, and whether the station has been silent for more than
+    ``silent_after_days``."""
+    d = parse_date("date")
+    since = F.date_sub(F.lit(as_of), 29)
+    per_station = observations.groupBy("location_id").agg(
+        F.max(d).alias("last_date"),
+        F.max("received_at").alias("last_received_at"),
+        F.count_if(F.to_date("received_at").between(since, F.lit(as_of))).alias("rows_last_30_days"),
+    )
+    gap = F.datediff(F.lit(as_of), F.col("last_date"))
+    return per_station.select(
+        "location_id",
+        "last_date",
+        "last_received_at",
+        gap.alias("days_since_report"),
+        "rows_last_30_days",
+        F.coalesce(gap > silent_after_days, F.lit(True)).alias("silent"),
+    )

@@ -216,3 +216,25 @@ select o.*, year(o.date)::integer as year, month(o.date)::integer as month, week
        l.timezone_abbreviation, l.city_name
 from o left join locations l using (location_id)
 """
+
+WETTEST_WEEK_PER_DISTRICT_SQL = DAYS + """
+, weekly as (
+  select district, date_trunc('week', date)::date as week_start, coalesce(sum(ph), 0)::double as total, count(*) as readings
+  from ddays group by all
+)
+select district, isoyear(week_start)::integer as iso_year, weekofyear(week_start)::integer as week, week_start,
+       total as total_precipitation_hours, readings
+from (select *, row_number() over (partition by district, isoyear(week_start) order by total desc, week_start) as r from weekly)
+where r = 1
+"""
+
+STATION_FRESHNESS_SQL = """
+with o as (select location_id, received_at, """ + STRICT_DATE.format(c="date") + """ as d from observations),
+feed_end as (select max(received_at::date) as as_of from observations),
+j as (select o.*, feed_end.as_of from o, feed_end)
+select location_id, max(d) as last_date, max(received_at) as last_received_at,
+       date_diff('day', max(d), max(as_of))::integer as days_since_report,
+       count(*) filter (where received_at::date between as_of - 29 and as_of) as rows_last_30_days,
+       coalesce(date_diff('day', max(d), max(as_of)) > 7, true) as silent
+from j group by location_id
+"""

@@ -289,3 +289,16 @@ def climate_zone_clustering(spark: SparkSession, source_dir: str, k: int = 4) ->
     )
 
 
+
+
+def wettest_week_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per district and ISO year, the wettest ISO week by precipitation hours."""
+    return daily.wettest_week_per_district(_district_days(spark, source_dir))
+
+
+def station_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, how recent its last reading is, as of the day of the
+    latest arrival in the feed; flags stations silent for over a week."""
+    observations = read_observations(spark, source_dir)
+    as_of = observations.select(F.max(F.to_date("received_at"))).first()[0]
+    return quality.station_freshness(observations, as_of)

@@ -25,6 +25,8 @@ CASES = [
     (reports.monthly_wetness_rank, report_sql.MONTHLY_WETNESS_RANK_SQL),
     (reports.year_over_year_monthly_change, report_sql.YEAR_OVER_YEAR_MONTHLY_CHANGE_SQL),
     (reports.precipitation_consistency_check, report_sql.PRECIPITATION_CONSISTENCY_CHECK_SQL),
+    (reports.wettest_week_per_district, report_sql.WETTEST_WEEK_PER_DISTRICT_SQL),
+    (reports.station_freshness, report_sql.STATION_FRESHNESS_SQL),
 ]
 
 
