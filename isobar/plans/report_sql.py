@@ -238,3 +238,58 @@ select location_id, max(d) as last_date, max(received_at) as last_received_at,
        coalesce(date_diff('day', max(d), max(as_of)) > 7, true) as silent
 from j group by location_id
 """
+
+REPORTING_GAPS_SQL = """
+with o as (select distinct location_id, """ + STRICT_DATE.format(c="date") + """ as d from observations),
+s as (select location_id, d, lag(d) over (partition by location_id order by d) as prev from o where d is not null)
+select location_id, prev + 1 as gap_start, d - 1 as gap_end, (date_diff('day', prev, d) - 1)::integer as gap_days
+from s where date_diff('day', prev, d) > 1
+"""
+
+ROLLING_7DAY_PRECIPITATION_SQL = DAYS + """
+select location_id, date,
+       coalesce(sum(ph) over w, 0)::double as precip_hours_7d, (count(ph) over w)::integer as days_with_value
+from days
+window w as (partition by location_id order by date range between interval 6 day preceding and current row)
+"""
+
+DRY_SPELL_RUNS_SQL = DAYS + """
+, dry as (select location_id, date, date - (row_number() over (partition by location_id order by date))::integer as k
+          from days where precipitation_hours = 0)
+select location_id, min(date) as start_date, max(date) as end_date, count(*)::integer as days
+from dry group by location_id, k having count(*) >= 7
+"""
+
+HEATWAVE_EVENTS_SQL = DAYS + """
+, hot as (select location_id, date, temperature_max,
+                 date - (row_number() over (partition by location_id order by date))::integer as k
+          from days where temperature_max >= 34.0 and not isnan(temperature_max))
+select location_id, min(date) as start_date, max(date) as end_date, count(*)::integer as days, max(temperature_max) as peak_temp
+from hot group by location_id, k having count(*) >= 3
+"""
+
+DAY_OVER_DAY_TEMPERATURE_CHANGE_SQL = DAYS + """
+, s as (select location_id, date, tm::double as t,
+               lag(date) over w as pd, lag(tm::double) over w as prev_temp
+        from days window w as (partition by location_id order by date))
+select location_id, date, t as temperature_mean, prev_temp, t - prev_temp as change
+from s where date_diff('day', pd, date) = 1
+"""
+
+CUMULATIVE_GROWING_DEGREE_DAYS_SQL = DAYS + """
+, g as (select location_id, date, case when tm is null then 0.0 else greatest(0.0, tm::double - 10.0) end as gdd from days)
+select location_id, date, gdd,
+       sum(gdd) over (partition by location_id, year(date) order by date rows between unbounded preceding and current row) as gdd_ytd
+from g
+"""
+
+LOCATION_NAME_HISTORY_SQL = """
+with v as (select distinct on (location_id, listed_at) * from locations),
+k as (select *, coalesce(regexp_replace(city_name, '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g'), '') as name_key from v),
+w as (select *, lead(listed_at) over s as nxt, lag(name_key) over s as prev_key
+      from k window s as (partition by location_id order by listed_at))
+select location_id, listed_at as valid_from, nxt as valid_to, nxt is null as is_current, city_name,
+       case when prev_key is null then false else prev_key <> name_key end as name_changed,
+       latitude, longitude, elevation
+from w
+"""

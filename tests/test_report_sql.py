@@ -27,6 +27,13 @@ CASES = [
     (reports.precipitation_consistency_check, report_sql.PRECIPITATION_CONSISTENCY_CHECK_SQL),
     (reports.wettest_week_per_district, report_sql.WETTEST_WEEK_PER_DISTRICT_SQL),
     (reports.station_freshness, report_sql.STATION_FRESHNESS_SQL),
+    (reports.reporting_gaps, report_sql.REPORTING_GAPS_SQL),
+    (reports.rolling_7day_precipitation, report_sql.ROLLING_7DAY_PRECIPITATION_SQL),
+    (reports.dry_spell_runs, report_sql.DRY_SPELL_RUNS_SQL),
+    (reports.heatwave_events, report_sql.HEATWAVE_EVENTS_SQL),
+    (reports.day_over_day_temperature_change, report_sql.DAY_OVER_DAY_TEMPERATURE_CHANGE_SQL),
+    (reports.cumulative_growing_degree_days, report_sql.CUMULATIVE_GROWING_DEGREE_DAYS_SQL),
+    (reports.location_name_history, report_sql.LOCATION_NAME_HISTORY_SQL),
 ]
 
 
