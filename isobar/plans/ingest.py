@@ -125,3 +125,85 @@ def delivery_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def weather_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: each delivered file loaded once into typed daily rows."""
     return run_file_ingest(read_feed_lines(spark, source_dir), run_dir(spark, "weather_file_ingest"))
+
+# Reference SQL (DuckDB) for the per-file audit, over ``feed_lines``.
+DELIVERY_FILE_AUDIT_SQL = "with v as (" + WEATHER_LINE_VALIDATION_SQL + """),
+d as (select file_name, line_no, received_at, status,
+             try_strptime(regexp_replace(string_split(regexp_replace(line, '\\r$', ''), ',')[2], '^[ \\t]+|[ \\t]+$', '', 'g'), '%m/%d/%Y')::date as day
+      from v join feed_lines using (file_name, line_no, received_at))
+select file_name, count(distinct received_at) as deliveries, min(received_at) as first_received_at,
+       max(received_at) as last_received_at, count(distinct line_no) as lines,
+       count(distinct line_no) filter (where status = 'ok') as ok_lines,
+       count(distinct line_no) filter (where status in ('blank', 'field_count', 'bad_date', 'bad_number')) as bad_lines,
+       min(day) filter (where status = 'ok') as first_date, max(day) filter (where status = 'ok') as last_date
+from d group by file_name
+"""
+
+
+def _typed_field_sql(i: int, name: str, kind: str, trim_text: bool, parse_dates: bool) -> str:
+    raw = f"p[{i + 1}]"
+    value = f"regexp_replace({raw}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+    if kind in ("int", "bigint"):
+        sql_type = "integer" if kind == "int" else "bigint"
+        return f"case when regexp_matches({value}, '^[+-]?[0-9]+$') then try_cast({value} as {sql_type}) end as {name}"
+    if kind == "float":
+        return (
+            f"case when regexp_matches({value}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+            f"or lower({value}) = 'nan' then try_cast({value} as float) end as {name}"
+        )
+    if name == "date" and parse_dates:
+        return (
+            f"case when regexp_matches({value}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
+            f"then try_strptime({value}, '%m/%d/%Y')::date end as {name}"
+        )
+    return f"{value if trim_text else raw} as {name}"
+
+
+def _typed_fields_sql(trim_text: bool = False, parse_dates: bool = False) -> str:
+    from isobar.schemas import WEATHER_FIELDS
+
+    return ",\n       ".join(_typed_field_sql(i, n, k, trim_text, parse_dates) for i, (n, k) in enumerate(WEATHER_FIELDS))
+
+
+# Reference SQL (DuckDB) for the typed read by position, over ``feed_lines``.
+READ_WEATHER_FILES_SQL = """
+with l as (select file_name, line_no, received_at, regexp_replace(line, '\\r$', '') as line from feed_lines),
+f as (select *, string_split(line, ',') as p from l
+      where line_no <> 1 and regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') <> '')
+select file_name, line_no, received_at,
+       """ + _typed_fields_sql() + """
+from f
+"""
+
+# Reference SQL (DuckDB) for the once-per-file ingest, over ``feed_lines``.
+WEATHER_FILE_INGEST_SQL = """
+with first as (select file_name, min(received_at) as received_at from feed_lines group by file_name),
+lines as (select distinct on (file_name, line_no) f.* from feed_lines f join first using (file_name, received_at)),
+v as (""" + WEATHER_LINE_VALIDATION_SQL.replace("from feed_lines", "from lines") + """),
+ok as (select l.file_name, l.line_no, l.received_at, string_split(regexp_replace(l.line, '\\r$', ''), ',') as p
+       from lines l join v using (file_name, line_no, received_at) where v.status = 'ok')
+select file_name, line_no, received_at,
+       """ + _typed_fields_sql(trim_text=True, parse_dates=True) + """
+from ok
+"""
+
+# Reference SQL (DuckDB) for the line-path read, over ``feed_lines``.
+READ_WEATHER_LINES_SQL = """
+with l as (select file_name, line_no, received_at, regexp_replace(line, '\\r$', '') as line from feed_lines),
+f as (select *, string_split(line, ',') as p, string_split(regexp_replace(line, ',+$', ''), ',') as q from l
+      where not contains(line, 'temperature_2m_mean')),
+t as (select file_name, line_no, received_at,
+             regexp_replace(p[1], '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as location_id,
+             regexp_replace(p[2], '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as date,
+             regexp_replace(p[6], '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as tm,
+             regexp_replace(p[14], '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as ph
+      from f where len(q) >= 14),
+k as (select *, string_split(date, '/') as dp from t)
+select file_name, line_no, received_at, location_id, date,
+       try_cast(dp[3] as integer) as year, try_cast(dp[1] as integer) as month,
+       try_cast(tm as double) as temperature_mean, try_cast(ph as double) as precipitation_hours
+from k
+where len(dp) >= 3 and regexp_matches(dp[1], '^[+-]?[0-9]+$') and regexp_matches(dp[3], '^[+-]?[0-9]+$')
+  and (regexp_matches(tm, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') or lower(tm) = 'nan')
+  and (regexp_matches(ph, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') or lower(ph) = 'nan')
+"""

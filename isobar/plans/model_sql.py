@@ -110,3 +110,38 @@ select month, n as rows, b0 as intercept, b_p as coef_precipitation_hours, b_s a
        b_w as coef_wind_speed_max, (b_p * c_py + b_s * c_sy + b_w * c_wy) / c_yy as r2
 from fit
 """
+
+MAY_MODEL_HOLDOUT_METRICS_BY_DISTRICT_SQL = CLEAN_MAY_ROWS + f"""
+, moments as (select {_MOMENTS} from may where not held_out)
+, fit as (select *, m_y - b_p * m_p - b_s * m_s - b_w * m_w as b0 from ({_SOLVED}))
+, err as (
+  select city_name, (b0 + b_p * precipitation_hours + b_s * sunshine_duration + b_w * wind_speed_max) - evapotranspiration::double as e
+  from may, fit where held_out
+)
+select city_name as district, count(*) as test_rows, sqrt(avg(e * e)) as rmse, avg(e) as bias from err group by city_name
+"""
+
+EVAPOTRANSPIRATION_RESIDUAL_OUTLIERS_SQL = f"""
+with rows as (
+  select location_id, case when regexp_matches(date, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+                           then try_strptime(date, '%m/%d/%Y')::date end as d,
+         source_file, line_no, precipitation_hours, sunshine_duration, wind_speed_max, evapotranspiration
+  from observations
+), may as (
+  select * from rows where month(d) = 5
+    and precipitation_hours is not null and not isnan(precipitation_hours)
+    and sunshine_duration is not null and not isnan(sunshine_duration)
+    and wind_speed_max is not null and not isnan(wind_speed_max)
+    and evapotranspiration is not null and not isnan(evapotranspiration)
+), moments as (select {_MOMENTS} from may)
+, fit as (select *, m_y - b_p * m_p - b_s * m_s - b_w * m_w as b0,
+                 sqrt(greatest(c_yy - (b_p * c_py + b_s * c_sy + b_w * c_wy), 0)) as s
+          from ({_SOLVED}))
+, scored as (
+  select location_id, d as date, source_file, line_no, evapotranspiration::double as evapotranspiration,
+         b0 + b_p * precipitation_hours + b_s * sunshine_duration + b_w * wind_speed_max as prediction, s
+  from may, fit
+)
+select location_id, date, source_file, line_no, evapotranspiration, prediction, evapotranspiration - prediction as residual
+from scored where abs(evapotranspiration - prediction) > 3 * s
+"""

@@ -199,3 +199,25 @@ def monthly_sentences(monthly: DataFrame) -> DataFrame:
 def peak_sentences(peak: DataFrame) -> DataFrame:
     """Add the peak report ``sentence`` to peak rows."""
     return peak.withColumn("sentence", peak_sentence("month", "year", "total_precipitation_hours"))
+
+# Reference SQL (DuckDB) for the sentence report, over ``observations`` and
+# ``locations``.
+MONTHLY_DISTRICT_REPORT_SQL = "with monthly as (" + MONTHLY_DISTRICT_TABLE_SQL + """)
+select district, year, month,
+       district || ' had a total precipitation of ' || total_precipitation_hours::varchar
+         || ' hours with a mean temperature of ' || mean_temperature::varchar || ' for '
+         || month::varchar || case month when 1 then 'st' when 2 then 'nd' when 3 then 'rd' else 'th' end || ' month' as sentence
+from monthly
+"""
+
+# Reference SQL (DuckDB) for the peak report, over ``observations`` and
+# ``locations``.
+PEAK_PRECIPITATION_REPORT_SQL = "with monthly as (" + MONTHLY_DISTRICT_TABLE_SQL + """)
+select district, year, month, total_precipitation_hours,
+       month::varchar || case month when 1 then 'st' when 2 then 'nd' when 3 then 'rd' else 'th' end || ' month in '
+         || year::varchar || ' had the highest total precipitation of ' || total_precipitation_hours::varchar || ' hr' as sentence
+from monthly
+where not isnan(total_precipitation_hours) and total_precipitation_hours > -1
+order by total_precipitation_hours desc, district || ',' || year::varchar || ',' || month::varchar
+limit 1
+"""

@@ -293,3 +293,22 @@ select location_id, listed_at as valid_from, nxt as valid_to, nxt is null as is_
        latitude, longitude, elevation
 from w
 """
+
+CONFLICTING_DAILY_READINGS_SQL = """
+with o as (select * replace (""" + STRICT_DATE.format(c="date") + """ as date) from observations)
+select location_id, date, count(*) as rows,
+       count(distinct (weather_code, temperature_max, temperature_min, temperature_mean, apparent_temp_max,
+                       apparent_temp_min, apparent_temp_mean, daylight_duration, sunshine_duration, precipitation_sum,
+                       rain_sum, precipitation_hours, wind_speed_max, wind_gusts_max, wind_direction,
+                       shortwave_radiation, evapotranspiration)) as distinct_readings,
+       max(temperature_mean::double) filter (where not isnan(temperature_mean))
+         - min(temperature_mean::double) filter (where not isnan(temperature_mean)) as temp_mean_spread,
+       max(precipitation_hours::double) filter (where not isnan(precipitation_hours))
+         - min(precipitation_hours::double) filter (where not isnan(precipitation_hours)) as hours_spread,
+       max(received_at) as last_received_at
+from o where date is not null group by location_id, date
+having count(distinct (weather_code, temperature_max, temperature_min, temperature_mean, apparent_temp_max,
+                       apparent_temp_min, apparent_temp_mean, daylight_duration, sunshine_duration, precipitation_sum,
+                       rain_sum, precipitation_hours, wind_speed_max, wind_gusts_max, wind_direction,
+                       shortwave_radiation, evapotranspiration)) >= 2
+"""
