@@ -116,8 +116,8 @@ def run_regression(clean: DataFrame, out: str, seed: int = 42) -> DataFrame:
         F.when(F.var_pop(F.col(MODEL_LABEL).cast("double")) > 0,
                1 - F.avg(err * err) / F.var_pop(F.col(MODEL_LABEL).cast("double"))).alias("R2"),
     )
-    write_parquet(metrics.select("RMSE", "R2"), f"{out}/metrics")
-    m = metrics.first()
+    write_parquet(metrics, f"{out}/metrics")
+    m = spark.read.parquet(f"{out}/metrics").first()
 
     scenario = spark.createDataFrame([WHAT_IF], ", ".join(f"{f} double" for f in MODEL_FEATURES))
     what_if = predict(model, assemble_features(scenario))
@@ -132,7 +132,7 @@ def run_regression(clean: DataFrame, out: str, seed: int = 42) -> DataFrame:
         int(counts["loaded"]),
         int(counts["in_month"]),
         int(counts["complete"]),
-        int(model.summary.numInstances),
+        int(counts["complete"]) - int(m["test"]),
         int(m["test"]),
         coefs["intercept"],
         *[coefs[c] for c in COEF_COLUMNS],
