@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 
 from isobar.functions.text import monthly_sentence, peak_sentence
 from isobar.operators.locations import attach_district, district_lookup
+from isobar.functions.numbers import exact_mean_hundredths, exact_sum
 from isobar.operators.monthly import (
     MONTHLY_COLUMNS,
     district_monthly,
+    monthly_sum_parts,
     filter_since_year,
     monthly_from_observations,
     peak_precipitation,
     sort_by_report_key,
 )
+from isobar.plans.clean import clean_rows
 from isobar.session import run_dir
 from isobar.sinks import write_monthly_text, write_report_text
 from isobar.sources.feed import read_weather_lines as read_line_records
 from isobar.sources.files import read_district_lookup, read_monthly_text, read_weather_text_lines
 from isobar.sources.tables import read_feed_lines, read_locations, read_observations
 
-# Reference SQL (DuckDB) for the monthly district table, over the views
-# ``observations`` and ``locations``.
-MONTHLY_DISTRICT_TABLE_SQL = """
+# DuckDB SQL of the line path, over the views ``observations`` and
+# ``locations``: the district lookup, the date tokens and the kept readings.
+LINE_PATH_CTES_SQL = """
 with names as (
   select location_id, regexp_replace(city_name, '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as district, listed_at
   from locations
@@ -43,7 +46,11 @@ with names as (
   where len(p) >= 3 and regexp_matches(p[1], '^[+-]?[0-9]+$') and regexp_matches(p[3], '^[+-]?[0-9]+$')
     and t is not null and h is not null
 )
-select district, year, month,
+"""
+
+# Reference SQL (DuckDB) for the monthly district table: exact decimal sums
+# and a half-up rounded mean computed with integer floor division.
+MONTHLY_DISTRICT_TABLE_SQL = LINE_PATH_CTES_SQL + """select district, year, month,
        case when nh > nhe then sh else she::double end as total_precipitation_hours,
        case when nt > nte then (case when isnan(mean_t) then 0.0 else floor(mean_t * 100 + 0.5)::double / 100 end)
             when a >= 0 then (a // b)::double / 100
@@ -221,3 +228,79 @@ where not isnan(total_precipitation_hours) and total_precipitation_hours > -1
 order by total_precipitation_hours desc, district || ',' || year::varchar || ',' || month::varchar
 limit 1
 """
+
+
+# Reference SQL (DuckDB) for the reconciliation of the two read paths, over
+# ``observations`` and ``locations``.
+MONTHLY_PATH_RECONCILIATION_SQL = LINE_PATH_CTES_SQL.rstrip().rstrip(")") + """)
+, line_side as (
+  select district, year, month, nt as line_rows, total_precipitation_hours as line_hours, mean_temperature as line_mean
+  from (""" + MONTHLY_DISTRICT_TABLE_SQL.replace(LINE_PATH_CTES_SQL, "").replace(
+    "select district, year, month,\n       case when nh > nhe", "select district, year, month, nt,\n       case when nh > nhe"
+) + """)
+), typed_side as (
+  select l.city_name as district, year(d)::integer as year, month(d)::integer as month, count(*) as typed_rows,
+         sum(o.precipitation_hours::double) as typed_hours, avg(o.temperature_mean::double) as typed_mean
+  from (select *, case when regexp_matches(date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                       then try_strptime(date, '%m/%d/%Y')::date end as d from observations) o
+  join locations l using (location_id)
+  where l.city_name is not null and year(d) >= 2014 and o.temperature_mean is not null and o.precipitation_hours is not null
+  group by all
+)
+select coalesce(a.district, b.district) as district, coalesce(a.year, b.year) as year, coalesce(a.month, b.month) as month,
+       a.line_rows, b.typed_rows, a.line_hours, b.typed_hours, a.line_mean, b.typed_mean, a.line_hours - b.typed_hours as hours_diff
+from line_side a full outer join typed_side b on a.district = b.district and a.year = b.year and a.month = b.month
+"""
+
+
+def path_reconciliation(observations: DataFrame, locations: DataFrame) -> DataFrame:
+    """Line-path monthly figures against the same figures from the typed
+    clean rows, per district-month, with a full outer match.
+
+    The line side is the monthly district table with its reading counts;
+    the typed side groups clean rows (every listing of a station, so
+    repeated listings count again) by ``city_name`` as written, calendar
+    year (from 2014) and month, with an unrounded mean.
+    """
+    readings = monthly_from_observations(observations, district_lookup(locations))
+    line = monthly_sum_parts(readings).select(
+        "district",
+        "year",
+        "month",
+        F.col("t_n").alias("line_rows"),
+        exact_sum("h").alias("line_hours"),
+        exact_mean_hundredths("t").alias("line_mean"),
+    )
+    clean = clean_rows(observations, locations)
+    typed = (
+        clean.where(
+            F.col("city_name").isNotNull()
+            & (F.col("year") >= 2014)
+            & F.col("temperature_mean").isNotNull()
+            & F.col("precipitation_hours").isNotNull()
+        )
+        .groupBy(F.col("city_name").alias("district"), "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("typed_rows"),
+            F.sum(F.col("precipitation_hours").cast("double")).alias("typed_hours"),
+            F.avg(F.col("temperature_mean").cast("double")).alias("typed_mean"),
+        )
+    )
+    joined = line.join(typed, ["district", "year", "month"], "full")
+    return joined.select(
+        "district",
+        "year",
+        "month",
+        "line_rows",
+        "typed_rows",
+        "line_hours",
+        "typed_hours",
+        "line_mean",
+        "typed_mean",
+        (F.col("line_hours") - F.col("typed_hours")).alias("hours_diff"),
+    )
+
+
+def monthly_path_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: compare the line-path monthly figures with the typed path."""
+    return path_reconciliation(read_observations(spark, source_dir), read_locations(spark, source_dir))

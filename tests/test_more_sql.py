@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (monthly.monthly_district_report, monthly.MONTHLY_DISTRICT_REPORT_SQL),
     (monthly.peak_precipitation_report, monthly.PEAK_PRECIPITATION_REPORT_SQL),
+    (monthly.monthly_path_reconciliation, monthly.MONTHLY_PATH_RECONCILIATION_SQL),
     (ingest.delivery_file_audit, ingest.DELIVERY_FILE_AUDIT_SQL),
     (ingest.read_weather_files, ingest.READ_WEATHER_FILES_SQL),
     (ingest.read_weather_lines, ingest.READ_WEATHER_LINES_SQL),
