@@ -4,6 +4,7 @@ quarantine, per-file audit and the once-per-file ingest."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.operators.joins import dimension_join
 from isobar.operators.quality import delivery_file_audit as audit_files
 from isobar.operators.quality import feed_line_statuses
 from isobar.session import run_dir
@@ -58,9 +59,15 @@ def run_line_validation(feed: DataFrame, quarantine: str) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery of each file name, copies removed."""
+    """Lines of the earliest delivery of each file name, copies removed.
+
+    The per-file earliest arrival is a small table (one row per file); it
+    is joined back with a checked broadcast, or salted when there are too
+    many files, so one very large file does not become one task.
+    """
     first = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return feed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    earliest = dimension_join(feed, first, ["file_name", "received_at"], "left_semi")
+    return earliest.dropDuplicates(["file_name", "line_no"])
 
 
 def ingest_batch(feed: DataFrame, ledger: BatchLedger, batch: int) -> None:
@@ -74,7 +81,7 @@ def ingest_batch(feed: DataFrame, ledger: BatchLedger, batch: int) -> None:
     lines = first_deliveries(feed)
     loaded = ledger.read("registry", before=batch)
     if loaded is not None:
-        lines = lines.join(loaded.select("file_name"), "file_name", "left_anti")
+        lines = dimension_join(lines, loaded.select("file_name"), "file_name", "left_anti")
     statuses = feed_line_statuses(lines).cache()
     typed = statuses.where(F.col("status") == "ok").select(
         *INGEST_COLUMNS, *typed_weather_fields(F.col("line"), trim_text=True, parse_dates=True)
