@@ -138,3 +138,67 @@ def test_calendar_of_the_record_gives_902_week_keys(spark):
     assert len(rows) == 902
     text = "".join(f"{r.year},{r.month},{r.week}\n" for r in rows)
     assert hashlib.md5(text.encode()).hexdigest() == "80ea689355dd0f9a9d71735a8bc3c470"
+
+
+def test_sentence_report_from_files(spark, scratch):
+    from isobar.plans.monthly import run_monthly_report_from_files
+
+    weather, locations = _write_inputs(scratch)
+    run_monthly_report_from_files(spark, weather, locations, f"{scratch}/report")
+    assert sorted(_read_text(spark, f"{scratch}/report")) == [
+        "Alder had a total precipitation of 1.0 hours with a mean temperature of 21.0 for 2nd month",
+        "Alder had a total precipitation of 10.0 hours with a mean temperature of 25.13 for 1st month",
+        "Birch Hill had a total precipitation of 10.0 hours with a mean temperature of -0.12 for 2nd month",
+        "Cedar[1] had a total precipitation of 3.0 hours with a mean temperature of 22.0 for 3rd month",
+    ]
+
+
+def test_report_key_orders_months_as_text(spark):
+    from isobar.operators.monthly import sort_by_report_key
+
+    df = spark.createDataFrame([("A", 2015, m) for m in (2, 10, 1, 12, 11)], "district string, year int, month int")
+    assert [r.month for r in sort_by_report_key(df).collect()] == [1, 10, 11, 12, 2]
+
+
+def test_empty_input_gives_no_peak(spark, scratch):
+    from isobar.operators.monthly import peak_precipitation
+
+    empty = spark.createDataFrame([], "district string, year int, month int, total_precipitation_hours double, mean_temperature double")
+    assert peak_precipitation(empty).count() == 0
+    nan_only = spark.createDataFrame([("A", 2015, 1, float("nan"), 1.0), ("B", 2015, 1, -1.0, 1.0)], empty.schema)
+    assert peak_precipitation(nan_only).count() == 0
+
+
+def test_line_path_oddities(spark, scratch):
+    """A header inside the file, rows of 13 and 14 fields, tab-padded
+    fields, months 01 and 13 and NaN, through the file-based line path."""
+    from isobar.plans.monthly import line_path_from_files
+
+    os.makedirs(f"{scratch}/w")
+    os.makedirs(f"{scratch}/l")
+    base = ["1"] * 21
+    def line(i, d, mean, hours, n=21):
+        f = list(base)
+        f[0], f[1], f[5], f[13] = i, d, mean, hours
+        return ",".join(f[:n])
+    lines = [
+        HEADER,
+        line("0", "01/3/2015", "20.0", "2"),
+        line("0", "1/4/2015", "22.0", "3"),
+        HEADER,
+        line("0", "13/1/2015", "10.0", "1"),
+        line("0", "2/1/2015", "10.0", "1", n=13),
+        line("0", "2/2/2015", "10.0", "1", n=14),
+        line("\t0", "\t2/3/2015", "\t12.0", "\t5"),
+        line("0", "2/4/2015", "NaN", "1"),
+        line("01", "2/5/2015", "10.0", "1"),
+    ]
+    with open(f"{scratch}/w/w.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(f"{scratch}/l/l.csv", "w") as f:
+        f.write(LOCATIONS)
+    rows = line_path_from_files(spark, f"{scratch}/w", f"{scratch}/l")
+    got = sorted((r.month, r.temperature_mean) for r in rows.collect())
+    assert [m for m, _ in got] == [1, 1, 2, 2, 2, 13]
+    assert got[0] == (1, 20.0) and got[1] == (1, 22.0)
+    assert any(t != t for _, t in got)
