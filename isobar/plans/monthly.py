@@ -17,6 +17,7 @@ from isobar.operators.monthly import (
     sort_by_report_key,
 )
 from isobar.plans.clean import clean_rows
+from isobar.plans.ingest import READ_WEATHER_LINES_SQL, first_deliveries
 from isobar.session import run_dir
 from isobar.sinks import write_monthly_text, write_report_text
 from isobar.sources.feed import read_weather_lines as read_line_records
@@ -179,8 +180,6 @@ def monthly_table_from_feed(feed: DataFrame, locations: DataFrame) -> DataFrame:
     """The monthly district table from delivered files by the line-path
     rules: each line of the earliest delivery of a file counts once, and
     station ids match as trimmed text, so ``01`` is not station 1."""
-    from isobar.plans.ingest import first_deliveries
-
     readings = filter_since_year(read_line_records(first_deliveries(feed)))
     lookup = district_lookup(locations).select(F.col("location_id").cast("string").alias("location_id"), "district")
     named = attach_district(readings, lookup, "inner")
@@ -304,3 +303,38 @@ def path_reconciliation(observations: DataFrame, locations: DataFrame) -> DataFr
 def monthly_path_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: compare the line-path monthly figures with the typed path."""
     return path_reconciliation(read_observations(spark, source_dir), read_locations(spark, source_dir))
+
+# Reference SQL (DuckDB) for the monthly table from the delivered files,
+# over ``feed_lines`` and ``locations``.
+MONTHLY_DISTRICT_TABLE_FROM_FEED_SQL = (
+    "with first as (select file_name, min(received_at) as received_at from feed_lines group by file_name),\n"
+    "lines as (select distinct on (file_name, line_no) f.* from feed_lines f join first using (file_name, received_at)),\n"
+    "parsed as (" + READ_WEATHER_LINES_SQL.replace("from feed_lines", "from lines") + "),\n"
+    + """names as (
+  select location_id::varchar as location_id, listed_at,
+         regexp_replace(city_name, '^[\\x00-\\x20\\x7f]+|[\\x00-\\x20\\x7f]+$', '', 'g') as district
+  from locations
+), lookup as (
+  select location_id, arg_max(district, listed_at) as district from names where district <> '' group by location_id
+), r as (
+  select l.district, p.year, p.month, p.temperature_mean as t, p.precipitation_hours as h,
+         try_cast(p.temperature_mean::varchar as decimal(30,10)) as te,
+         try_cast(p.precipitation_hours::varchar as decimal(30,10)) as he
+  from parsed p join lookup l using (location_id) where p.year >= 2014
+)
+select district, year, month,
+       case when nh > nhe then sh else she::double end as total_precipitation_hours,
+       case when nt > nte then (case when isnan(mean_t) then 0.0 else floor(mean_t * 100 + 0.5)::double / 100 end)
+            when a >= 0 then (a // b)::double / 100
+            else (-((-a + b - 1) // b))::double / 100 end as mean_temperature
+from (
+  select *, ste_scaled * 200 + nte * 10000000000 as a, 2 * nte * 10000000000 as b
+  from (
+    select district, year, month, count(t) as nt, count(te) as nte, avg(t) as mean_t,
+           (sum(te) * 10000000000)::hugeint as ste_scaled,
+           count(h) as nh, count(he) as nhe, sum(h) as sh, sum(he) as she
+    from r group by all
+  )
+)
+"""
+)

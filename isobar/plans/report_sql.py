@@ -312,3 +312,27 @@ having count(distinct (weather_code, temperature_max, temperature_min, temperatu
                        rain_sum, precipitation_hours, wind_speed_max, wind_gusts_max, wind_direction,
                        shortwave_radiation, evapotranspiration)) >= 2
 """
+
+CLEAN_WEATHER_BY_MONTH_PARTITIONS_SQL = "with clean as (" + CLEAN_WEATHER_TABLE_SQL + """)
+select year, month, count(*) as rows from clean group by all
+"""
+
+GAP_FILLED_DAILY_SERIES_SQL = DAYS + """
+, v as (select location_id, date, tm::double as v from days)
+, span as (select location_id, min(date) as lo, max(date) as hi from v group by all)
+, cal as (select location_id, unnest(generate_series(lo, hi, interval 1 day))::date as date from span)
+, s as (select c.location_id, c.date, v.v from cal c left join v using (location_id, date))
+, w as (
+  select *,
+         last_value(v ignore nulls) over (partition by location_id order by date rows between unbounded preceding and current row) as v0,
+         last_value(case when v is not null then date end ignore nulls) over (partition by location_id order by date rows between unbounded preceding and current row) as d0,
+         first_value(v ignore nulls) over (partition by location_id order by date rows between current row and unbounded following) as v1,
+         first_value(case when v is not null then date end ignore nulls) over (partition by location_id order by date rows between current row and unbounded following) as d1
+  from s
+)
+select location_id, date,
+       case when v is not null then v
+            when v0 is not null and v1 is not null then v0 + (v1 - v0) * date_diff('day', d0, date) / date_diff('day', d0, d1) end as temperature_mean,
+       case when v is not null then false when v0 is not null and v1 is not null then true end as filled
+from w
+"""

@@ -6,14 +6,17 @@ import os
 import duckdb
 import pytest
 
-from isobar.plans import ingest, model_sql, models, monthly, report_sql, reports
+from isobar.plans import clean, ingest, model_sql, models, monthly, report_sql, reports
 from tests.conftest import assert_same_rows
 
 CASES = [
     (monthly.monthly_district_report, monthly.MONTHLY_DISTRICT_REPORT_SQL),
     (monthly.peak_precipitation_report, monthly.PEAK_PRECIPITATION_REPORT_SQL),
     (monthly.monthly_path_reconciliation, monthly.MONTHLY_PATH_RECONCILIATION_SQL),
+    (monthly.monthly_district_table_from_feed, monthly.MONTHLY_DISTRICT_TABLE_FROM_FEED_SQL),
+    (reports.gap_filled_daily_series, report_sql.GAP_FILLED_DAILY_SERIES_SQL),
     (ingest.delivery_file_audit, ingest.DELIVERY_FILE_AUDIT_SQL),
+    (clean.clean_weather_by_month_partitions, report_sql.CLEAN_WEATHER_BY_MONTH_PARTITIONS_SQL),
     (ingest.read_weather_files, ingest.READ_WEATHER_FILES_SQL),
     (ingest.read_weather_lines, ingest.READ_WEATHER_LINES_SQL),
     (ingest.weather_file_ingest, ingest.WEATHER_FILE_INGEST_SQL),
