@@ -336,3 +336,25 @@ select location_id, date,
        case when v is not null then false when v0 is not null and v1 is not null then true end as filled
 from w
 """
+
+
+def _profile_sql() -> str:
+    from isobar.schemas import LANDING_FIELDS, WEATHER_FIELDS
+
+    parts = []
+    for name, kind in WEATHER_FIELDS + LANDING_FIELDS:
+        value = f"case when isnan({name}) then null else {name} end" if kind == "float" else name
+        if kind == "timestamp_ntz":
+            lo, hi = (f"strftime({f}({value}), '%Y-%m-%d %H:%M:%S')" for f in ("min", "max"))
+        else:
+            lo, hi = (f"({f}({value}))::varchar" for f in ("min", "max"))
+        nan = f"count(*) filter (where isnan({name}))" if kind == "float" else "0::bigint"
+        parts.append(
+            f"select '{name}' as column_name, count(*) as rows, count(*) filter (where {name} is null) as null_count, "
+            f"{nan} as nan_count, count(distinct {value}) as distinct_count, {lo} as min_text, {hi} as max_text "
+            "from observations"
+        )
+    return "\nunion all\n".join(parts)
+
+
+OBSERVATION_QUALITY_PROFILE_SQL = _profile_sql()

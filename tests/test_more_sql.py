@@ -15,6 +15,7 @@ CASES = [
     (monthly.monthly_path_reconciliation, monthly.MONTHLY_PATH_RECONCILIATION_SQL),
     (monthly.monthly_district_table_from_feed, monthly.MONTHLY_DISTRICT_TABLE_FROM_FEED_SQL),
     (reports.gap_filled_daily_series, report_sql.GAP_FILLED_DAILY_SERIES_SQL),
+    (reports.observation_quality_profile, report_sql.OBSERVATION_QUALITY_PROFILE_SQL),
     (ingest.delivery_file_audit, ingest.DELIVERY_FILE_AUDIT_SQL),
     (clean.clean_weather_by_month_partitions, report_sql.CLEAN_WEATHER_BY_MONTH_PARTITIONS_SQL),
     (ingest.read_weather_files, ingest.READ_WEATHER_FILES_SQL),
