@@ -112,9 +112,10 @@ def save_model(model: LinearRegressionModel, path: str, overwrite: bool = False)
         return False
 
 
-def stage_row_counts(clean: DataFrame, month: int = 5, key=None) -> DataFrame:
-    """Rows left after each preparation step in one pass: loaded, in_month,
-    complete and, with a hold-out ``key``, train and test."""
+def stage_count_columns(month: int = 5, key=None) -> list:
+    """Aggregates counting the rows left after each preparation step:
+    loaded, in_month, complete and, with a hold-out ``key``, train and
+    test."""
     in_month = F.col("month") == month
     complete = None
     for c in list(MODEL_FEATURES) + [MODEL_LABEL]:
@@ -131,7 +132,12 @@ def stage_row_counts(clean: DataFrame, month: int = 5, key=None) -> DataFrame:
             F.count_if(F.coalesce(complete & ~key, F.lit(False))).alias("train"),
             F.count_if(F.coalesce(complete & key, F.lit(False))).alias("test"),
         ]
-    return clean.agg(*aggs)
+    return aggs
+
+
+def stage_row_counts(clean: DataFrame, month: int = 5, key=None) -> DataFrame:
+    """Rows left after each preparation step, in one aggregation pass."""
+    return clean.agg(*stage_count_columns(month, key))
 
 
 def features_as_list(df: DataFrame, features_col: str = "features") -> DataFrame:

@@ -2,7 +2,7 @@
 scoring, a reproducible key-split variant and its audits, monthly models,
 residual outliers and feature correlations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from isobar.operators.regression import (
     score_scenarios,
     select_complete_cases,
     split_train_test,
+    stage_count_columns,
     stage_row_counts,
 )
 from isobar.plans.clean import clean_rows
@@ -92,13 +93,16 @@ def run_regression(clean: DataFrame, out: str, seed: int = 42) -> DataFrame:
 
     The complete May rows are written once and read back, so the split, the
     fit and the evaluation all scan that materialised input instead of
-    recomputing the join.  Returns one row of counts, coefficients, metrics
+    recomputing the join; the stage counts ride along on that write.  Returns one row of counts, coefficients, metrics
     and the what-if prediction.
     """
     spark = clean.sparkSession
-    counts = stage_row_counts(clean).first()
-
-    write_parquet(may_rows(clean), f"{out}/model_input/parquet")
+    # The stage counts are observed on the clean rows while the same pass
+    # writes the complete May rows, so the input is scanned once.
+    stages = Observation("may_model_stages")
+    observed = clean.observe(stages, *stage_count_columns())
+    write_parquet(may_rows(observed), f"{out}/model_input/parquet")
+    counts = stages.get
     model_input = spark.read.parquet(f"{out}/model_input/parquet")
     write_csv(model_input, f"{out}/model_input/csv")
 
