@@ -6,6 +6,8 @@
 (or ``python -m isobar.cli ...`` against a local master).  The session
 comes from the environment; jobs keep their own outputs under the shared
 checkpoint folder, and the returned table is written to the given path.
+Streaming jobs read a landing folder instead of a table folder and run from
+:mod:`isobar.streaming.jobs`.
 """
 
 import argparse
