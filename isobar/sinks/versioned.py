@@ -1,6 +1,7 @@
 """A small result table rewritten as numbered versions.
 
-Each write goes to ``v=<version>``; readers take the highest version.  A
+Each write goes to ``isobar_version=<version>``; readers take the highest
+version.  A
 streaming query that rewrites its whole result (or merges updates into the
 previous version) on every trigger uses the epoch id as the version, so a
 replayed epoch rewrites the same version and a crash mid-write leaves the
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+VERSION = "isobar_version"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/v={int(version)}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(version)}")
 
     def latest(self, before: int = None):
         """The highest version (below ``before`` if given), or None."""
@@ -29,11 +33,11 @@ class VersionedTable:
                 return None
             raise
         if before is not None:
-            versions = versions.where(F.col("v") < before)
-        top = versions.select(F.max("v")).first()[0]
+            versions = versions.where(F.col(VERSION) < before)
+        top = versions.select(F.max(VERSION)).first()[0]
         if top is None:
             return None
-        return versions.where(F.col("v") == top).drop("v")
+        return versions.where(F.col(VERSION) == top).drop(VERSION)
 
     def upsert(self, updates: DataFrame, keys, version: int) -> None:
         """Write a version holding the previous version's rows with the rows
