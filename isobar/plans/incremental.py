@@ -29,6 +29,7 @@ from isobar.operators.locations import attach_district, district_lookup
 from isobar.operators.monthly import MONTHLY_COLUMNS, monthly_from_parts, monthly_sum_parts, sort_by_report_key
 from isobar.schemas import WEATHER_COLUMNS
 from isobar.session import run_dir
+from isobar.sinks.versioned import VersionedTable
 from isobar.sources.tables import read_locations, read_observations
 
 DAY = "arrival_day"
@@ -71,15 +72,20 @@ class ArrivalDayLog:
             rows = rows.where(F.col(DAY) <= F.lit(until))
         return rows.join(F.broadcast(self.applied_days()), DAY, "left_anti")
 
-    def apply(self, deltas: DataFrame) -> None:
+    def apply(self, deltas: DataFrame) -> int:
         """Write the deltas of every pending day as one commit, then record
-        the days it applied."""
+        the days it applied; returns the commit id."""
         top = self._log().agg(F.max("commit")).first()[0]
         commit = 0 if top is None else int(top) + 1
         deltas.write.mode("overwrite").parquet(f"{self.path}/deltas/commit={commit}")
         written = self.spark.read.parquet(f"{self.path}/deltas/commit={commit}")
         days = written.select(DAY).distinct().withColumn("commit", F.lit(commit).cast("bigint"))
         days.write.mode("append").parquet(f"{self.path}/_applied")
+        return commit
+
+    def commit_deltas(self, commit: int) -> DataFrame:
+        """The delta rows written by one commit."""
+        return self.spark.read.parquet(f"{self.path}/deltas/commit={commit}")
 
     def deltas(self):
         """Deltas of the recorded commits."""
@@ -120,7 +126,7 @@ def clean_table_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_daily_table(log)
 
 
-def monthly_deltas(log: ArrivalDayLog, observations: DataFrame, since_year: int = 2014, until=None) -> None:
+def monthly_deltas(log: ArrivalDayLog, observations: DataFrame, since_year: int = 2014, until=None) -> int:
     """Add the partial monthly sums of every pending arrival day, per
     station and month, by the line-path reading rules."""
     month, year = date_tokens("date")
@@ -139,13 +145,20 @@ def monthly_deltas(log: ArrivalDayLog, observations: DataFrame, since_year: int
         & (F.col("year") >= since_year)
     )
     pending = log.pending(rows, until).withColumnsRenamed({"h": "precipitation_hours", "t": "temperature_mean"})
-    log.apply(monthly_sum_parts(pending, [DAY, "location_id", "year", "month"]))
+    return log.apply(monthly_sum_parts(pending, [DAY, "location_id", "year", "month"]))
 
 
-def current_monthly_table(log: ArrivalDayLog, locations: DataFrame) -> DataFrame:
+def current_monthly_table(log: ArrivalDayLog, locations: DataFrame, only=None) -> DataFrame:
     """The monthly district table from all applied days: hours summed, the
-    mean temperature from summed parts, rounded to hundredths halves up."""
+    mean temperature from summed parts, rounded to hundredths halves up.
+    With ``only`` (station-months), just the district-months they touch."""
     deltas = log.deltas()
+    if only is not None:
+        lookup = district_lookup(locations)
+        touched = attach_district(only, lookup, "inner").select("district", "year", "month").distinct()
+        stations = attach_district(deltas.select("location_id").distinct(), lookup, "inner")
+        keep = stations.join(touched, "district").select("location_id", "year", "month").distinct()
+        deltas = deltas.join(keep, ["location_id", "year", "month"], "left_semi")
     parts = [*merge_sum_parts("h"), *merge_sum_parts("t")]
     per_station = deltas.groupBy("location_id", "year", "month").agg(*parts)
     named = attach_district(per_station, district_lookup(locations), "inner")
@@ -153,12 +166,34 @@ def current_monthly_table(log: ArrivalDayLog, locations: DataFrame) -> DataFrame
     return sort_by_report_key(monthly).select(*MONTHLY_COLUMNS)
 
 
+def refresh_monthly_table(
+    log: ArrivalDayLog, stored: VersionedTable, observations: DataFrame, locations: DataFrame, until=None
+) -> None:
+    """Apply the pending arrival days, recompute only the district-months
+    their rows touch from all applied days, and merge those into the stored
+    monthly table as a new version (numbered by the commit, so a retried
+    run rewrites the same version)."""
+    commit = monthly_deltas(log, observations, until=until)
+    touched = log.commit_deltas(commit).select("location_id", "year", "month").distinct()
+    recomputed = current_monthly_table(log, locations, only=touched)
+    stored.upsert(recomputed, ["district", "year", "month"], commit)
+
+
+def stored_monthly_table(stored: VersionedTable) -> DataFrame:
+    """The stored monthly district table, ordered by the report key."""
+    return sort_by_report_key(stored.latest()).select(*MONTHLY_COLUMNS)
+
+
 def incremental_monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: refresh the monthly district table over the arrival days in two
-    runs (as after a stop); the result equals the full monthly table."""
-    log = ArrivalDayLog(spark, run_dir(spark, "incremental_monthly_refresh"))
+    """Job: refresh the stored monthly district table over the arrival days
+    in two runs (as after a stop); the result equals the full monthly
+    table."""
+    base = run_dir(spark, "incremental_monthly_refresh")
+    log = ArrivalDayLog(spark, f"{base}/log")
+    stored = VersionedTable(spark, f"{base}/table")
     observations = read_observations(spark, source_dir)
+    locations = read_locations(spark, source_dir)
     middle = observations.select(F.percentile_approx(F.to_date("received_at"), 0.5).alias("d")).first()["d"]
-    monthly_deltas(log, observations, until=middle)
-    monthly_deltas(log, observations)
-    return current_monthly_table(log, read_locations(spark, source_dir))
+    refresh_monthly_table(log, stored, observations, locations, until=middle)
+    refresh_monthly_table(log, stored, observations, locations)
+    return stored_monthly_table(stored)

@@ -82,3 +82,15 @@ def test_versioned_upsert_is_idempotent_per_version(spark, scratch):
     table.upsert(update, "k", 1)
     table.upsert(update, "k", 1)
     assert sorted(tuple(r) for r in table.latest().collect()) == [(1, 10), (2, 21), (3, 30)]
+
+
+def test_stored_monthly_table_after_partial_refreshes(spark, data_root, scratch):
+    from isobar.plans.incremental import refresh_monthly_table, stored_monthly_table
+
+    obs, loc = _tables(spark, data_root)
+    expected = monthly_table(obs, loc).collect()
+    log = ArrivalDayLog(spark, f"{scratch}/log")
+    stored = VersionedTable(spark, f"{scratch}/table")
+    for until in (dt.date(2011, 5, 1), dt.date(2015, 2, 1), dt.date(2020, 11, 30), None):
+        refresh_monthly_table(log, stored, obs, loc, until=until)
+    assert_same_rows(stored_monthly_table(stored).collect(), expected)
