@@ -12,6 +12,24 @@ from isobar.sinks.ledger import BatchLedger
 from isobar.sinks.versioned import VersionedTable
 from isobar.streaming.sources import run_until_caught_up
 
+_DAY_SECONDS = 86400
+
+
+def wall_clock_instant(col):
+    """The instant whose UTC wall clock equals a ``timestamp_ntz`` (or date)
+    wall clock.  Watermarks need instants, and windows over these instants
+    fall on wall-clock day boundaries whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    day_seconds = F.unix_date(F.to_date(c)).cast("bigint") * _DAY_SECONDS
+    clock = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.timestamp_seconds(day_seconds + clock)
+
+
+def instant_day(col):
+    """The UTC calendar day of an instant made by :func:`wall_clock_instant`."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / _DAY_SECONDS).cast("int"))
+
 
 def feed_ingest(feed_stream: DataFrame, ledger_path: str, checkpoint: str):
     """Ingest delivered files as they land.
@@ -86,10 +104,10 @@ def late_arrival_counts(readings: DataFrame, sink_path: str, checkpoint: str, la
     appended once, when the watermark on arrival time passes its end.
 
     Arrival times are wall-clock (``timestamp_ntz``); the watermark runs on
-    the same instant read in the session time zone, whose day windows are
-    the wall-clock days again."""
+    :func:`wall_clock_instant`, so the day windows are the wall-clock days
+    in any session time zone."""
     counted = readings.select(
-        parse_date("date").alias("date"), "received_at", F.col("received_at").cast("timestamp").alias("arrival_time")
+        parse_date("date").alias("date"), "received_at", wall_clock_instant("received_at").alias("arrival_time")
     ).withWatermark("arrival_time", delay)
     lag = arrival_lag_days()
     daily = counted.groupBy(F.window("arrival_time", "1 day").alias("w")).agg(
@@ -98,7 +116,7 @@ def late_arrival_counts(readings: DataFrame, sink_path: str, checkpoint: str, la
         F.count_if(F.coalesce(lag > late_after_days, F.lit(False))).alias("late"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
-    out = daily.select(F.to_date(F.col("w.start")).alias("arrival_date"), "rows", "undated", "late", "max_lag_days")
+    out = daily.select(instant_day("w.start").alias("arrival_date"), "rows", "undated", "late", "max_lag_days")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", sink_path)
     return run_until_caught_up(writer, checkpoint)
 
@@ -128,15 +146,15 @@ def weekly_max_with_watermark(readings: DataFrame, sink_path: str, checkpoint: s
     latest reading date seen minus ``allowed_lateness``, passes its end;
     rows for closed weeks that land later are dropped."""
     dated = readings.select(
-        parse_date("date").cast("timestamp").alias("day"), "temperature_max"
+        wall_clock_instant(parse_date("date")).alias("day"), "temperature_max"
     ).where(F.col("day").isNotNull())
     weekly = (
         dated.withWatermark("day", allowed_lateness)
         .groupBy(F.window("day", "7 days", "7 days", "4 days").alias("w"))
         .agg(F.max(valid("temperature_max")).alias("weekly_max_temp"), F.count(F.lit(1)).alias("readings"))
         .select(
-            F.to_date(F.col("w.start")).alias("week_start"),
-            F.date_sub(F.to_date(F.col("w.end")), 1).alias("week_end"),
+            instant_day("w.start").alias("week_start"),
+            F.date_add(instant_day("w.start"), 6).alias("week_end"),
             "weekly_max_temp",
             "readings",
         )
@@ -159,7 +177,7 @@ def extreme_reading_alerts(readings: DataFrame, sink_path: str, checkpoint: str,
     hot = F.coalesce(heat, F.lit(False)) | F.coalesce(rain, F.lit(False)) | F.coalesce(gust, F.lit(False))
     alerts = (
         readings.where(hot)
-        .withColumn("arrival_time", F.col("received_at").cast("timestamp"))
+        .withColumn("arrival_time", wall_clock_instant("received_at"))
         .withWatermark("arrival_time", delay)
         .dropDuplicates(["source_file", "line_no", "arrival_time"])
         .select("source_file", "line_no", "location_id", "date", kind.alias("kind"), value.alias("value"), "received_at")
