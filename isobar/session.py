@@ -6,19 +6,30 @@ into a machine-local temporary folder, so that lost executors do not lose
 written results.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is set."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    Taken from the context or from ``spark.checkpoint.dir``.  Only a local
+    session (``local[...]`` master, where this machine is the whole
+    cluster) without one gets a fresh temporary folder; any other session
+    without one is an error, since a machine-local folder would not survive
+    a lost executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="isobar-")
         if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir() or path
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path.rstrip("/")
