@@ -1,7 +1,6 @@
 """Radiation and weekly-maximum jobs over the clean rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isobar.operators.climate import high_radiation_share, hottest_week, sort_by_calendar, weekly_max_temperature
 from isobar.plans.clean import clean_rows

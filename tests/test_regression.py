@@ -1,10 +1,7 @@
 """Model steps on small synthetic rows made up for the test: a noise-free
 plane, so the planted coefficients must come back exactly."""
 
-import os
-
 import pytest
-from pyspark.sql import functions as F
 
 from isobar.operators import least_squares as ls
 from isobar.operators.regression import (
