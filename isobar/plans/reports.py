@@ -13,6 +13,8 @@ from isobar.operators.locations import district_lookup as lookup_districts
 from isobar.operators.locations import location_name_history as name_history
 from isobar.operators.locations import location_reference_check as reference_check
 from isobar.operators.outliers import iterative_outlier_screen as screen_outliers
+from isobar.schemas import WEATHER_COLUMNS
+from isobar.sinks import write_parquet
 from isobar.sources.tables import read_locations, read_observations
 
 # Reference SQL (DuckDB) for the latest-arrival deduplication, over
@@ -302,3 +304,23 @@ def station_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     observations = read_observations(spark, source_dir)
     as_of = observations.select(F.max(F.to_date("received_at"))).first()[0]
     return quality.station_freshness(observations, as_of)
+
+
+def write_daily_table(observations: DataFrame, out: str) -> None:
+    """Write the deduplicated station-day table once, partitioned by year
+    and month of the reading date, for the reports to share.
+
+    The operators of :mod:`isobar.operators.daily` and
+    :mod:`isobar.operators.series` take station-days as a DataFrame, so a
+    scheduled pipeline deduplicates once and points them at
+    ``spark.read.parquet(out)``; a filter on year and month then prunes
+    partitions instead of re-reading every landed reading.
+    """
+    days = observation_dedup(observations).withColumns({"year": F.year("date"), "month": F.month("date")})
+    write_parquet(days, out, ["year", "month"])
+
+
+def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
+    """Station-days written by :func:`write_daily_table`, in the column
+    order of the deduplication."""
+    return spark.read.parquet(path).select(*WEATHER_COLUMNS, "source_file", "line_no", "received_at")

@@ -94,3 +94,17 @@ def test_stored_monthly_table_after_partial_refreshes(spark, data_root, scratch)
     for until in (dt.date(2011, 5, 1), dt.date(2015, 2, 1), dt.date(2020, 11, 30), None):
         refresh_monthly_table(log, stored, obs, loc, until=until)
     assert_same_rows(stored_monthly_table(stored).collect(), expected)
+
+
+def test_written_daily_table_feeds_the_reports(spark, data_root, scratch):
+    from isobar.operators import daily
+    from isobar.plans.reports import read_daily_table, write_daily_table
+
+    obs, loc = _tables(spark, data_root)
+    write_daily_table(obs, f"{scratch}/daily")
+    stored = read_daily_table(spark, f"{scratch}/daily")
+    assert_same_rows(stored.collect(), observation_dedup(obs).collect())
+    direct = daily.peak_month_per_district(daily.district_days(observation_dedup(obs), loc)).collect()
+    assert_same_rows(daily.peak_month_per_district(daily.district_days(stored, loc)).collect(), direct)
+    plan = stored.where("year = 2015 and month = 5")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
