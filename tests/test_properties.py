@@ -69,3 +69,49 @@ def test_date_tokens_match_split_rule(spark, texts):
     month, year = date_tokens("t")
     got = [tuple(r) for r in df.select(month, year).collect()]
     assert got == [_tokens(t) for t in texts]
+
+
+_INTEGER_POSITIONS = {0, 2, 16}
+_field = st.sampled_from(["12", "-3", "+4", "7.5", "0.0", ".5", "", " 8 ", "\t9", "NaN", "nan", "n/a", "--", "abc", "1.2.3", "1e5"])
+_day = st.sampled_from(["1/5/2010", "03/07/2015", "2/30/2015", "2015-03-07", " 4/5/2016\t", "13/1/2015", "1/5/10", ""])
+
+
+def _status(line_no, line):
+    line = line[:-1] if line.endswith("\r") else line
+    if line_no == 1 or "temperature_2m_mean" in line:
+        return "header"
+    if line.strip(" \t") == "":
+        return "blank"
+    fields = line.split(",")
+    if len(fields) != 21:
+        return "field_count"
+    if _strict(fields[1].strip(" \t")) is None:
+        return "bad_date"
+    for i in [0] + list(range(2, 19)):
+        v = fields[i].strip(" \t")
+        if v == "":
+            continue
+        pattern = r"[+-]?[0-9]+" if i in _INTEGER_POSITIONS else r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+        if not re.fullmatch(pattern, v):
+            return "bad_number"
+    return "ok"
+
+
+_lines = st.builds(
+    lambda n, fields, day, cr, line_no: (line_no, ",".join([fields[0], day] + fields[1:n]) + ("\r" if cr else "")),
+    st.integers(12, 22),
+    st.lists(_field, min_size=21, max_size=21),
+    _day,
+    st.booleans(),
+    st.integers(1, 4),
+)
+
+
+@SETTINGS
+@given(st.lists(_lines, min_size=1, max_size=300))
+def test_line_status_matches_rules(spark, lines):
+    from isobar.sources.feed import line_status
+
+    df = spark.createDataFrame(lines, "line_no bigint, line string")
+    got = [r[0] for r in df.select(line_status()).collect()]
+    assert got == [_status(n, text) for n, text in lines]
