@@ -281,3 +281,18 @@ def test_conflicting_readings(spark, folder):
         if len(readings) >= 2:
             expected[key] = (len(g), len(readings))
     assert got == expected
+
+
+def test_climate_zones(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    zones = reports.climate_zone_clustering(spark, folder, k=4).collect()
+    ids = [r.location_id for r in zones]
+    assert len(ids) == len(set(ids))
+    days = _dedup(folder)
+    assert set(ids) <= set(days["location_id"])
+    assert {r.zone for r in zones} == set(range(1, 5))
+    means = {}
+    for r in zones:
+        means.setdefault(r.zone, []).append(r.mean_temp)
+    zone_means = [np.mean(means[z]) for z in sorted(means)]
+    assert zone_means == sorted(zone_means)
