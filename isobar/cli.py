@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/isobar \\
-        -m isobar.cli monthly_district_table /data/weather /data/out/monthly
+    spark-submit --py-files isobar.zip --conf spark.checkpoint.dir=hdfs:///shared/isobar \\
+        isobar/cli.py monthly_district_table /data/weather /data/out/monthly
 
 (or ``python -m isobar.cli ...`` against a local master).  The session
 comes from the environment; jobs keep their own outputs under the shared
