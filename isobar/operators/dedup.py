@@ -32,13 +32,19 @@ def with_parsed_date(observations: DataFrame) -> DataFrame:
     return observations.withColumn("date", parse_date("date"))
 
 
-def observation_dedup(observations: DataFrame) -> DataFrame:
+def observation_dedup(observations: DataFrame, columns=None) -> DataFrame:
     """One current reading per ``(location_id, date)``, latest arrival
     winning; rows whose date text does not parse are left out.
 
-    Columns: the 21 weather fields with ``date`` typed, then
-    ``source_file``, ``line_no`` and ``received_at`` of the winner.
+    Columns: the 21 weather fields with ``date`` typed (or only the
+    ``columns`` asked for), then ``source_file``, ``line_no`` and
+    ``received_at`` of the winner.  The optimizer cannot prune fields out
+    of the grouped maximum, so a report that needs two measures asks for
+    them and shuffles and sorts narrow rows instead of whole readings; the
+    winner does not depend on the columns carried.
     """
-    dated = with_parsed_date(observations).where(F.col("date").isNotNull())
+    carried = [c for c in WEATHER_COLUMNS if c not in ("location_id", "date")] if columns is None else list(columns)
+    narrow = observations.select("location_id", "date", *carried, *ARRIVAL_ORDER)
+    dated = with_parsed_date(narrow).where(F.col("date").isNotNull())
     latest = latest_per_key(dated, ["location_id", "date"])
-    return latest.select(*WEATHER_COLUMNS, "source_file", "line_no", "received_at")
+    return latest.select("location_id", "date", *carried, "source_file", "line_no", "received_at")

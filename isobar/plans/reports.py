@@ -80,12 +80,16 @@ select date_class, count(*) as rows, count(distinct date) as distinct_texts from
 """
 
 
-def _days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return observation_dedup(read_observations(spark, source_dir))
+# Measures each report carries through the deduplication.
+HOURS_AND_MEAN = ["precipitation_hours", "temperature_mean"]
 
 
-def _district_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily.district_days(_days(spark, source_dir), read_locations(spark, source_dir))
+def _days(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    return observation_dedup(read_observations(spark, source_dir), columns)
+
+
+def _district_days(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    return daily.district_days(_days(spark, source_dir, columns), read_locations(spark, source_dir))
 
 
 def district_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +145,7 @@ def station_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def iterative_outlier_screen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily maxima removed round by round as far from their station-month
     mean."""
-    return screen_outliers(_days(spark, source_dir))
+    return screen_outliers(_days(spark, source_dir, ["temperature_max"]))
 
 
 def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,122 +156,124 @@ def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gap_filled_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete daily mean-temperature series, gaps interpolated."""
-    return series.gap_filled_series(_days(spark, source_dir))
+    return series.gap_filled_series(_days(spark, source_dir, ["temperature_mean"]))
 
 
 def rolling_7day_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing seven-day precipitation hours per station-day."""
-    return series.rolling_precipitation(_days(spark, source_dir), 7)
+    return series.rolling_precipitation(_days(spark, source_dir, ["precipitation_hours"]), 7)
 
 
 def dry_spell_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of at least seven consecutive dry days per station."""
-    return series.dry_spells(_days(spark, source_dir), 7)
+    return series.dry_spells(_days(spark, source_dir, ["precipitation_hours"]), 7)
 
 
 def heatwave_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of three or more consecutive days at or above 34 °C."""
-    return series.heatwaves(_days(spark, source_dir), 3, 34.0)
+    return series.heatwaves(_days(spark, source_dir, ["temperature_max"]), 3, 34.0)
 
 
 def day_over_day_temperature_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of daily mean temperature from the previous calendar day."""
-    return series.day_over_day_change(_days(spark, source_dir))
+    return series.day_over_day_change(_days(spark, source_dir, ["temperature_mean"]))
 
 
 def cumulative_growing_degree_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Growing degree days above 10 °C and their running yearly total."""
-    return series.growing_degree_days(_days(spark, source_dir), 10.0)
+    return series.growing_degree_days(_days(spark, source_dir, ["temperature_mean"]), 10.0)
 
 
 def peak_month_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district's wettest year-month."""
-    return daily.peak_month_per_district(_district_days(spark, source_dir))
+    return daily.peak_month_per_district(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def top_wettest_district_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten wettest district-months of the record."""
-    return daily.top_wettest_district_months(_district_days(spark, source_dir), 10)
+    return daily.top_wettest_district_months(_district_days(spark, source_dir, HOURS_AND_MEAN), 10)
 
 
 def yearly_district_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly climate summary per district."""
-    return daily.yearly_district_summary(_district_days(spark, source_dir))
+    return daily.yearly_district_summary(
+        _district_days(spark, source_dir, HOURS_AND_MEAN + ["precipitation_sum", "temperature_max", "temperature_min"])
+    )
 
 
 def district_climate_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """District-month figures rolled up to district-year, district and all."""
-    return daily.district_climate_rollup(_district_days(spark, source_dir))
+    return daily.district_climate_rollup(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def monthly_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normal hours and temperature per district and calendar month."""
-    return daily.monthly_climatology(_district_days(spark, source_dir))
+    return daily.monthly_climatology(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def temperature_anomaly_by_district_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district-month against the district's normal for the month."""
-    return daily.temperature_anomaly(_district_days(spark, source_dir))
+    return daily.temperature_anomaly(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def radiation_share_by_district_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-radiation share of days per district and calendar month."""
-    return daily.radiation_share_by_district_month(_district_days(spark, source_dir))
+    return daily.radiation_share_by_district_month(_district_days(spark, source_dir, ["shortwave_radiation"]))
 
 
 def radiation_share_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-radiation share of days per year and month, all stations."""
-    return daily.radiation_share_by_year_month(_days(spark, source_dir))
+    return daily.radiation_share_by_year_month(_days(spark, source_dir, ["shortwave_radiation"]))
 
 
 def weekly_max_temperature_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly maximum temperature per district."""
-    return daily.weekly_max_by_district(_district_days(spark, source_dir))
+    return daily.weekly_max_by_district(_district_days(spark, source_dir, ["temperature_max"]))
 
 
 def rain_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rainy and heavy-rain days and rainfall per station and month."""
-    return daily.rain_day_counts(_days(spark, source_dir))
+    return daily.rain_day_counts(_days(spark, source_dir, ["precipitation_hours", "precipitation_sum"]))
 
 
 def monthly_temperature_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hottest and coldest reading per district-month with their days."""
-    return daily.monthly_temperature_extremes(_district_days(spark, source_dir))
+    return daily.monthly_temperature_extremes(_district_days(spark, source_dir, ["temperature_max", "temperature_min"]))
 
 
 def elevation_band_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Temperature and rain hours by elevation band and calendar month."""
-    return daily.elevation_band_climate(_days(spark, source_dir), read_locations(spark, source_dir))
+    return daily.elevation_band_climate(_days(spark, source_dir, HOURS_AND_MEAN), read_locations(spark, source_dir))
 
 
 def daily_network_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line per day for the whole network."""
-    return daily.daily_network_summary(_days(spark, source_dir))
+    return daily.daily_network_summary(_days(spark, source_dir, HOURS_AND_MEAN + ["temperature_max"]))
 
 
 def wind_rose_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days by wind sector and speed band per station."""
-    return daily.wind_rose_counts(_days(spark, source_dir))
+    return daily.wind_rose_counts(_days(spark, source_dir, ["wind_direction", "wind_speed_max"]))
 
 
 def monthly_wetness_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district-month ranked against the same month of other years."""
-    return daily.monthly_wetness_rank(_district_days(spark, source_dir))
+    return daily.monthly_wetness_rank(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def year_over_year_monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly hours against the same month a year earlier."""
-    return daily.year_over_year_change(_district_days(spark, source_dir))
+    return daily.year_over_year_change(_district_days(spark, source_dir, HOURS_AND_MEAN))
 
 
 def precipitation_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station-months where rain hours and amounts contradict each other."""
-    return daily.precipitation_consistency(_days(spark, source_dir))
+    return daily.precipitation_consistency(_days(spark, source_dir, ["precipitation_hours", "precipitation_sum", "rain_sum"]))
 
 
 def approx_temperature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily maxima."""
-    return daily.approx_temperature_quantiles(_district_days(spark, source_dir))
+    return daily.approx_temperature_quantiles(_district_days(spark, source_dir, ["temperature_max"]))
 
 
 def approx_distinct_stations_per_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -283,7 +289,7 @@ def approx_distinct_stations_per_month(spark: SparkSession, source_dir: str, rsd
 def climate_zone_clustering(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
     """Stations grouped into climate zones by k-means over their mean
     temperature, yearly rain hours and radiation."""
-    days = _days(spark, source_dir)
+    days = _days(spark, source_dir, HOURS_AND_MEAN + ["shortwave_radiation"])
     zones = climate_zones(station_profiles(days), k)
     names = lookup_districts(read_locations(spark, source_dir))
     return zones.join(names, "location_id", "left").select(
@@ -295,7 +301,7 @@ def climate_zone_clustering(spark: SparkSession, source_dir: str, k: int = 4) ->
 
 def wettest_week_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per district and ISO year, the wettest ISO week by precipitation hours."""
-    return daily.wettest_week_per_district(_district_days(spark, source_dir))
+    return daily.wettest_week_per_district(_district_days(spark, source_dir, ["precipitation_hours"]))
 
 
 def station_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
