@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.frames import read_table
-from isobar.llm.words import FOLDED_VALUES, Words, find_words, mix, prefix_sums, slice_hashes, text_slices
+from isobar.llm.words import FOLDED_VALUES, Words, find_words, mix, prefix_sums, slice_hashes, text_slices, trimmed
 
 THRESHOLD = 0.3
 MAX_TEXTS = 2000
@@ -30,8 +30,6 @@ MIN_ASSOCIATION = 16.0
 MAX_FEATURES = 20_000
 STEPS = 400
 
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 
@@ -40,11 +38,7 @@ SCHEMA = "score double, sentences array<string>"
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word's features, and the word each belongs to; punctuation around words is left out."""
-    start, end = words.start.copy(), words.end.copy()
-    while len(outer := np.flatnonzero((start < end) & ~_LETTER[words.data[np.minimum(start, len(words.data) - 1)]])):
-        start[outer] += 1
-    while len(outer := np.flatnonzero((start < end) & ~_LETTER[words.data[end - 1]])):
-        end[outer] -= 1
+    start, end = trimmed(words)
     sums = prefix_sums(FOLDED_VALUES[words.data])
     hashes, owners = [], []
     for kind, sizes in enumerate(([0], PREFIXES, SUFFIXES)):

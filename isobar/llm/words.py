@@ -102,6 +102,22 @@ def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
+
+def trimmed(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends without the ASCII punctuation around it."""
+    start, end = words.start.copy(), words.end.copy()
+    rest = np.arange(len(start))
+    while len(rest := rest[(start[rest] < end[rest]) & ~_LETTER[words.data[np.minimum(start[rest], len(words.data) - 1)]]]):
+        start[rest] += 1
+    rest = np.arange(len(start))
+    while len(rest := rest[(start[rest] < end[rest]) & ~_LETTER[words.data[end[rest] - 1]]]):
+        end[rest] -= 1
+    return start, end
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of ``size`` consecutive words and the text it lies in.
 
