@@ -23,6 +23,7 @@ from isobar.llm.words import FOLDED_VALUES, Words, find_words, mix, prefix_sums,
 
 THRESHOLD = 0.3
 MAX_TEXTS = 2000
+FIT_BYTES = 1 << 18
 PREFIXES = range(3, 8)
 SUFFIXES = range(4, 6)
 MIN_TOXIC_TEXTS = 3
@@ -118,18 +119,31 @@ def once(groups: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.unique(mix(features + groups.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), return_index=True)[1]
 
 
-def associated_features(features: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """Features that toxic documents hold more often than chance explains, by the log-likelihood ratio.
-
-    ``features`` has one entry per document that holds the feature, ``toxic``
-    that document's label; ``share`` is the part of documents that is toxic.
-    """
-    names, inverse = np.unique(features, return_inverse=True)
-    total = np.bincount(inverse)
-    bad = np.bincount(inverse, toxic)
+def document_features(texts: pa.Array) -> np.ndarray:
+    """The features of all texts, once for each text that has them."""
+    held = [np.zeros(0, np.uint64)]
+    for begin, end in text_slices(texts, FIT_BYTES):
+        words = find_words(texts.slice(begin, end - begin))
+        docs = np.repeat(np.arange(end - begin), np.diff(words.first))
+        distinct = once(docs, words.hashes)
+        docs = docs[distinct]
+        features, owners = word_features(Words(words.hashes[distinct], words.first, words.start[distinct], words.end[distinct], words.data))
+        held.append(features[once(docs[owners], features)])
+    return np.concatenate(held)
+
+
+def associated_features(toxic: pa.Array, clean: pa.Array) -> np.ndarray:
+    """Features that toxic texts hold more often than chance explains, by the log-likelihood ratio."""
+    names, bad = np.unique(document_features(toxic), return_counts=True)
+    names, bad = names[bad >= MIN_TOXIC_TEXTS], bad[bad >= MIN_TOXIC_TEXTS]
+    good = np.zeros(len(names))
+    for begin in range(0, len(clean), 100):
+        features = document_features(clean.slice(begin, 100))
+        good += np.bincount(np.searchsorted(names, features[np.isin(features, names)]), minlength=len(names))
+    share, total = len(toxic) / (len(toxic) + len(clean)), bad + good
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * (np.nan_to_num(bad * np.log(bad / total / share)) + np.nan_to_num((total - bad) * np.log((total - bad) / total / (1 - share))))
-    kept = np.flatnonzero((bad >= MIN_TOXIC_TEXTS) & (bad > total * share) & (ratio >= MIN_ASSOCIATION))
+        ratio = 2 * (bad * np.log(bad / total / share) + np.nan_to_num(good * np.log(good / total / (1 - share))))
+    kept = np.flatnonzero((bad > total * share) & (ratio >= MIN_ASSOCIATION))
     return np.sort(names[kept[np.argsort(-ratio[kept], kind="stable")[:MAX_FEATURES]]])
 
 
@@ -139,19 +153,9 @@ def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     if not len(toxic) or not 0 < toxic.mean() < 1:
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), 0.0 if toxic.any() else -20.0)
     column = pa.array(texts, pa.string())
-    held, holders = [], []
-    for begin, end in text_slices(column):
-        words = find_words(column.slice(begin, end - begin))
-        docs = np.repeat(np.arange(end - begin), np.diff(words.first))
-        distinct = once(docs, words.hashes)
-        docs = docs[distinct]
-        features, owners = word_features(Words(words.hashes[distinct], words.first, words.start[distinct], words.end[distinct], words.data))
-        distinct = once(docs[owners], features)
-        held.append(features[distinct])
-        holders.append(docs[owners][distinct] + begin)
-    names = associated_features(np.concatenate(held), toxic[np.concatenate(holders)], toxic.mean())
+    names = associated_features(column.filter(pa.array(toxic > 0)), column.filter(pa.array(toxic == 0)))
     places, sentences, sentence_doc, count = [], [], [], 0
-    for begin, end in text_slices(column):
+    for begin, end in text_slices(column, FIT_BYTES):
         words = find_words(column.slice(begin, end - begin))
         starts = sentence_starts(words)
         features, owners = word_features(words)

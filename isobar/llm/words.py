@@ -51,14 +51,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, b, dtype=np.uint64)])) for b in (BASE, INVERSE))
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``size`` of each."""
-    return _powers(max(MAX_BYTES, 1 << max(size - 1, 1).bit_length()))
+    room = MAX_BYTES // 4 + 1
+    while room < size:
+        room = 2 * room - 1
+    return _powers(room)
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
