@@ -24,7 +24,7 @@ from isobar.llm.tokens import chunk_encoder
 from isobar.llm.words import small_batches
 
 END_ID = 2
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 BATCH_BYTES = 8 << 20
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

@@ -7,13 +7,14 @@ the worker has not met lately go through the tokenizer.
 """
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CACHED = 1_000_000
+MAX_CACHED = 400_000
 
 #: Latin letters that lower-casing and normalisation treat one by one, and ASCII.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -38,27 +39,27 @@ class ChunkEncoder:
         self.model = self.tokenizer.model
         letters = _byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x21, 0x100)}
-        self.chunks: dict[str, np.ndarray] = {}
-        self.parts: dict[str, list[int]] = {}
+        # ids as the bytes of 32-bit integers, a quarter of the memory that lists take
+        self.chunks: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]
+            ids = self.parts[part] = array("i", [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]).tobytes()
         return ids
 
-    def _chunk(self, chunk: str) -> np.ndarray:
+    def _chunk(self, chunk: str) -> bytes:
         if "<|" not in chunk and _PLAIN.fullmatch(chunk):
-            ids = [i for part in _PARTS.findall(chunk.lower()) for i in self._part(part)]
-        else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, dtype=np.int32)
+            return b"".join(map(self._part, _PARTS.findall(chunk.lower())))
+        return array("i", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, joined, and the offsets of each text's ids; a null text has none."""
         if len(self.chunks) > MAX_CACHED:
-            self.chunks.clear()
-            self.parts.clear()
+            self.chunks = {}
+        if len(self.parts) > MAX_CACHED:
+            self.parts = {}
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         chunk_of = split.flatten().dictionary_encode()
         known = self.chunks
@@ -68,9 +69,9 @@ class ChunkEncoder:
             if found is None:
                 found = known[chunk] = self._chunk(chunk)
             ids.append(found)
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         begins = np.cumsum(sizes) - sizes
-        joined = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        joined = np.frombuffer(b"".join(ids), dtype=np.int32)
         chunks = chunk_of.indices.to_numpy()
         counts = sizes[chunks]
         ends = np.cumsum(counts)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_BYTES = 4 << 20
+MAX_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 MASK = (1 << 64) - 1
@@ -58,7 +58,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``size`` of each."""
-    room = MAX_BYTES // 4 + 1
+    room = MAX_BYTES // 2 + 1
     while room < size:
         room = 2 * room - 1
     return _powers(room)
