@@ -116,6 +116,8 @@ class Benchmark:
         begins = np.repeat(begins[maybe], counts)
         text_of = np.searchsorted(first, begins, side="right") - 1
         i, j, item = begins - first[text_of], self.places[pair], self.items[pair]
+        if not len(i):
+            return found
         # neighbours on the same diagonal of the same pair join into one longer run
         order = np.lexsort((i, i - j, item, text_of))
         text_of, item, i, j = text_of[order], item[order], i[order], j[order]
@@ -124,7 +126,7 @@ class Benchmark:
         heads = np.flatnonzero(new)
         lengths = np.diff(np.append(heads, len(i))) + self.min_match - 1
         text_of, item, i, j = text_of[heads], item[heads], i[heads], j[heads]
-        edges = np.flatnonzero(np.append(True, (np.diff(text_of) != 0) | (np.diff(item) != 0))) if len(heads) else []
+        edges = np.flatnonzero(np.append(True, (np.diff(text_of) != 0) | (np.diff(item) != 0)))
         for a, b in zip(edges, [*edges[1:], len(heads)], strict=True):
             size = int(self.sizes[item[a]])
             if lengths[a:b].sum() < self.min_coverage * size:
