@@ -3,8 +3,8 @@
 A turn is written as ``### Assistant: text </turn>`` and a line end.  Texts can
 hold these control strings themselves.  Every turn is therefore parsed again
 after rendering; where the parser does not recover the same role and text, a
-backslash is put before the control strings in the text, which the parser takes
-away, and the turn is rendered anew until both agree.
+backslash is put into the control strings in the text, which the parser takes
+away again, and the turn is rendered anew.
 
 Turns are rendered one by one and stay in order within their conversation, so a
 conversation of any length needs only the memory of one batch.
@@ -21,21 +21,22 @@ from pyspark.sql import DataFrame
 HEADERS = {"system": "System", "user": "User", "assistant": "Assistant"}
 ROLES = {header: role for role, header in HEADERS.items()}
 
-_TURN = re.compile(r"### (?P<role>System|User|Assistant|=[^:\s]*): (?P<text>.*?)(?<!\\) </turn>\n", re.DOTALL)
-_CONTROL = re.compile(r"(\\*)(### | </turn>)")
-_ESCAPED = re.compile(r"\\(\\*)(### | </turn>)")
+_TURN = re.compile(r"### (?P<role>System|User|Assistant|=[^:\s]*): (?P<text>(?:(?!###| </turn>).)*) </turn>\n", re.DOTALL)
+#: The backslashes, if any, inside what would otherwise read as a header's ### or as the end of a turn.
+_CONTROL = re.compile(r"(?<=#)\\*(?=#)|(?<= )\\*(?=</turn>)")
+_ESCAPED = re.compile(r"(?<=#)\\+(?=#)|(?<= )\\+(?=</turn>)")
 
 TURNS = "conv_id long, place long, formatted string, loss_start long, loss_end long"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def escape(text: str) -> str:
-    """Put one more backslash before every control string."""
-    return _CONTROL.sub(r"\\\1\2", text)
+    """Put one more backslash into every control string."""
+    return _CONTROL.sub(lambda found: found[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1\2", text)
+    return _ESCAPED.sub(lambda found: found[0][1:], text)
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
@@ -54,17 +55,14 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 def render(role: str, text: str) -> tuple[str, int, int]:
     """The formatted turn and where its text begins and ends in it."""
     head = f"### {HEADERS.get(role) or '=' + quote(role, safe='')}: "
-    body = text
-    while True:
+    for body in (text, escape(text)):
         formatted = f"{head}{body} </turn>\n"
         try:
             if parse(formatted) == [(role, text)]:
                 return formatted, len(head), len(head) + len(body)
         except ValueError:
-            pass
-        if body != text:
-            raise ValueError("an escaped turn does not read back")
-        body = escape(text)
+            continue
+    raise ValueError("an escaped turn does not read back")
 
 
 def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
