@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
@@ -213,8 +213,8 @@ def similar_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*KEY))).alias("first"), F.min("doc_id").alias("first_id"))
     filed = nodes.select("node", "first.*").join(sets.where(F.size("parts") > 0).select(*KEY, "node", "parts").dropDuplicates(KEY), [*KEY, "node"])
     parts = filed.select(F.explode("parts").alias("part"), "node")
-    hubs = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("part", "hub")
-    groups = stored(connected_components(parts.join(hubs, "part").select(F.col("node").alias("a"), F.col("hub").alias("b"))), "groups")
+    hubs = parts.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("part")).alias("b")).where("a > b")
+    groups = stored(connected_components(hubs), "groups")
     # a large group is cut into blocks, and each pair of blocks is searched by itself
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
