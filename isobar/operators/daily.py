@@ -259,7 +259,8 @@ def year_over_year_change(readings: DataFrame) -> DataFrame:
 
 def precipitation_consistency(days: DataFrame) -> DataFrame:
     """Station-months where precipitation hours and amounts contradict each
-    other (hours 0 with an amount, or hours with no amount)."""
+    other (hours 0 with an amount, or hours with no amount).  Readings with
+    more rain than precipitation count whether or not hours are known."""
     h = F.col("precipitation_hours")
     s = F.col("precipitation_sum")
     judged = valid(h).isNotNull() & valid(s).isNotNull()
@@ -268,13 +269,13 @@ def precipitation_consistency(days: DataFrame) -> DataFrame:
     rain_below = valid(rain).isNotNull() & valid(s).isNotNull() & (rain > s)
     return (
         with_calendar(days)
-        .where(judged)
         .groupBy("location_id", "year", "month")
         .agg(
-            F.count(F.lit(1)).alias("judged"),
-            F.count_if(contradictory).alias("contradictory"),
+            F.count_if(judged).alias("judged"),
+            F.count_if(judged & contradictory).alias("contradictory"),
             F.count_if(rain_below).alias("rain_below_sum"),
         )
+        .where("judged > 0")
     )
 
 

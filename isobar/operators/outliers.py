@@ -1,12 +1,14 @@
 """Iterative outlier screening of daily maximum temperatures."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.operators.joins import dimension_join
 
 
-def iterative_outlier_screen(days: DataFrame, k: float = 4.0, max_rounds: int = 100) -> DataFrame:
+def iterative_outlier_screen(days: DataFrame, k: float = 4.0) -> DataFrame:
     """Repeatedly remove values farther than ``k`` population standard
     deviations from their station-month mean (all years pooled) until a
     round removes nothing.
@@ -23,7 +25,7 @@ def iterative_outlier_screen(days: DataFrame, k: float = 4.0, max_rounds: int =
         "location_id", "date", "temperature_max", F.month("date").alias("month"), F.lit(None).cast("int").alias("round")
     )
     state = values.checkpoint()
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         remaining = state.where(F.col("round").isNull())
         stats = remaining.groupBy("location_id", "month").agg(
             F.avg(F.col("temperature_max").cast("double")).alias("mu"),

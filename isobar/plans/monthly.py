@@ -122,7 +122,7 @@ def monthly_district_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write the monthly key/value text and return its rows."""
     out = run_dir(spark, "monthly_district_table")
     run_monthly_table(read_observations(spark, source_dir), read_locations(spark, source_dir), out)
-    return read_monthly_text(spark, out)
+    return sort_by_report_key(read_monthly_text(spark, out))
 
 
 def monthly_district_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def monthly_district_table_from_feed(spark: SparkSession, source_dir: str) -> Da
     out = run_dir(spark, "monthly_district_table_from_feed")
     monthly = monthly_table_from_feed(read_feed_lines(spark, source_dir), read_locations(spark, source_dir))
     write_monthly_text(monthly, out)
-    return read_monthly_text(spark, out)
+    return sort_by_report_key(read_monthly_text(spark, out))
 
 
 def monthly_sentences(monthly: DataFrame) -> DataFrame:

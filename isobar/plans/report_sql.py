@@ -135,10 +135,10 @@ from monthly m left join monthly p on p.district = m.district and p.month = m.mo
 """
 
 PRECIPITATION_CONSISTENCY_CHECK_SQL = DAYS + """
-select location_id, year, month, count(*) as judged,
+select location_id, year, month, count(*) filter (where ph is not null and ps is not null) as judged,
        count(*) filter (where (ph = 0 and ps > 0) or (ph > 0 and ps = 0)) as contradictory,
        count(*) filter (where not isnan(rain_sum) and rain_sum > ps) as rain_below_sum
-from days where ph is not null and ps is not null group by all
+from days group by all having judged > 0
 """
 
 HOTTEST_WEEK_PER_YEAR_SQL = """

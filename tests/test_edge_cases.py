@@ -8,6 +8,7 @@ peak; a negative rounding tie; a station listed twice; an unlisted station;
 a bad number; an impossible day; and a station with no name.
 """
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -202,3 +203,13 @@ def test_line_path_oddities(spark, scratch):
     assert [m for m, _ in got] == [1, 1, 2, 2, 2, 13]
     assert got[0] == (1, 20.0) and got[1] == (1, 22.0)
     assert any(t != t for _, t in got)
+
+
+def test_rain_counts_without_hours(spark):
+    from isobar.operators.daily import precipitation_consistency
+
+    # made-up readings: more rain than precipitation, once with hours and once without
+    rows = [(1, dt.date(2020, 1, 1), 2.0, 1.0, 3.0), (1, dt.date(2020, 1, 2), None, 1.0, 3.0), (2, dt.date(2020, 1, 2), None, 1.0, 3.0)]
+    days = spark.createDataFrame(rows, "location_id long, date date, precipitation_hours double, precipitation_sum double, rain_sum double")
+    found = precipitation_consistency(days).select("location_id", "judged", "contradictory", "rain_below_sum").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 0, 2)]
