@@ -63,6 +63,8 @@ JOBS.update(
         ).split()
     }
 )
+# Jobs that continue where their last run ended when given its folder.
+KEEPING_STATE = {"weather_file_ingest", "clean_table_upsert", "incremental_monthly_refresh"}
 
 
 def main(argv=None) -> None:
@@ -70,9 +72,13 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir", help="folder holding observations/locations/feed_lines/scenarios .parquet")
     parser.add_argument("out", help="where to write the result")
+    parser.add_argument("--state", help=f"folder kept between runs, for {', '.join(sorted(KEEPING_STATE))}")
     args = parser.parse_args(argv)
+    if args.state and args.job not in KEEPING_STATE:
+        parser.error(f"{args.job} keeps no state between runs")
     spark = SparkSession.builder.appName(f"isobar-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.source_dir).write.mode("overwrite").parquet(args.out)
+    options = {"state": args.state} if args.state else {}
+    JOBS[args.job](spark, args.source_dir, **options).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

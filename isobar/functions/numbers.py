@@ -72,8 +72,11 @@ EXACT_DECIMAL = "decimal(30,10)"
 
 def exact_decimal(c) -> Column:
     """A double at its shortest written decimal, as an exact decimal; NULL
-    for NaN, infinities and values too large for :data:`EXACT_DECIMAL`."""
-    return _col(c).cast("string").try_cast(EXACT_DECIMAL)
+    for NaN, infinities and values with more digits than :data:`EXACT_DECIMAL`
+    holds on either side."""
+    written = _col(c).cast("string")
+    exact = written.try_cast(EXACT_DECIMAL)
+    return F.when(exact.cast("double") == written.try_cast("double"), exact)
 
 
 def exact_sum_parts(c, prefix: str) -> list:

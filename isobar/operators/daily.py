@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.operators.climate import radiation_share_with_counts, valid
-from isobar.operators.joins import dimension_join
 from isobar.operators.locations import attach_district, district_lookup, latest_listing
 
 
@@ -186,7 +185,7 @@ def elevation_band_climate(days: DataFrame, locations: DataFrame) -> DataFrame:
     temperature and mean precipitation hours.  A station's elevation is that
     of its latest listing; unlisted stations are left out."""
     stations = latest_listing(locations).select("location_id", elevation_band("elevation").alias("band"))
-    joined = dimension_join(days, stations, "location_id", "inner")
+    joined = days.join(stations, "location_id", "inner")
     return joined.groupBy("band", F.month("date").alias("month")).agg(
         F.count_distinct("location_id").alias("stations"),
         F.count(F.lit(1)).alias("readings"),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.text import trim_control
-from isobar.operators.joins import dimension_join
 from isobar.schemas import LOCATION_COLUMNS
 
 
@@ -40,13 +39,13 @@ def attach_locations(weather: DataFrame, locations: DataFrame) -> DataFrame:
     gives n rows, as a plain left join does.
     """
     dim = locations.select("location_id", *LOCATION_COLUMNS)
-    return dimension_join(weather, dim, "location_id", "left")
+    return weather.join(dim, "location_id", "left")
 
 
 def attach_district(weather: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``district`` from :func:`district_lookup`; readings of stations
     without one are dropped (inner) or kept with NULL (left)."""
-    return dimension_join(weather, lookup, "location_id", how)
+    return weather.join(lookup, "location_id", how)
 
 
 def location_name_history(locations: DataFrame) -> DataFrame:

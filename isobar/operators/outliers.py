@@ -5,7 +5,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.operators.joins import dimension_join
 
 
 def iterative_outlier_screen(days: DataFrame, k: float = 4.0) -> DataFrame:
@@ -15,7 +14,7 @@ def iterative_outlier_screen(days: DataFrame, k: float = 4.0) -> DataFrame:
 
     Each round is one distributed aggregation of the remaining values per
     group and a join of those per-group statistics (one row per station and
-    calendar month, broadcast after a size check) back to the values; only
+    calendar month) back to the values; only
     the number removed returns to the driver.  The state is checkpointed to
     the shared folder so that the lineage stays short however many rounds
     run.  Returns one row per removed reading with the round that removed it.
@@ -31,7 +30,7 @@ def iterative_outlier_screen(days: DataFrame, k: float = 4.0) -> DataFrame:
             F.avg(F.col("temperature_max").cast("double")).alias("mu"),
             F.stddev_pop(F.col("temperature_max").cast("double")).alias("sigma"),
         )
-        joined = dimension_join(state, stats, ["location_id", "month"], "left")
+        joined = state.join(stats, ["location_id", "month"], "left")
         far = F.col("round").isNull() & (F.abs(F.col("temperature_max").cast("double") - F.col("mu")) > F.lit(k) * F.col("sigma"))
         state = joined.select(
             "location_id", "date", "temperature_max", "month", F.when(far, F.lit(rnd)).otherwise(F.col("round")).alias("round")

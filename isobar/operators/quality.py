@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from isobar.functions.dates import date_text_class, parse_date
 from isobar.functions.text import trim_spaces_tabs
 from isobar.operators.climate import valid
-from isobar.operators.joins import dimension_join
 from isobar.schemas import READING_FIELDS
 from isobar.sources.feed import BAD_STATUSES, line_status, strip_carriage_return
 
@@ -169,7 +168,7 @@ def unknown_location_readings(observations: DataFrame, locations: DataFrame) ->
         F.max(d).alias("last_date"),
     )
     listed = locations.select("location_id").distinct()
-    return dimension_join(per_id, listed, "location_id", "left_anti")
+    return per_id.join(listed, "location_id", "left_anti")
 
 
 def feed_line_statuses(feed: DataFrame) -> DataFrame:

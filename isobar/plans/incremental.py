@@ -1,199 +1,132 @@
-"""Tables kept current as readings land, one arrival day at a time.
-
-Both tables are stored as a log of per-arrival-day deltas plus a record of
-the days applied:
-
-* the daily station table keeps, per day, the winning reading of each
-  ``(location_id, date)`` that day touched; the stored table is the winner
-  over all applied deltas.  The winner rule (latest ``received_at``, then
-  ``source_file``, then ``line_no``) is a maximum, so merging deltas in any
-  grouping or order, or merging one twice, gives the same table;
-* the monthly district table keeps, per day, the partial sums of each
-  station-month that day touched; a district-month is recomputed from the
-  sums of all applied days, since counts and sums add up.
-
-Each arrival day keeps its own delta rows, and all pending days are written
-by one distributed job as one commit.  Days already recorded as applied are
-skipped, so a rerun adds nothing and a restart resumes at the first day not
-applied.
+"""Tables kept current as readings land.
+
+Each run takes the readings that landed since the last one, starting again
+with the newest arrival day it had seen, since more may have landed on that
+day.  How far a table has come is read from the table itself, so progress
+and rows cannot disagree, and a run that stopped anywhere is simply repeated.
+
+* The daily station table holds the winning reading of each ``(location_id,
+  date)``.  The winner rule (latest ``received_at``, then ``source_file``,
+  then ``line_no``) is a maximum, so merging a reading twice changes nothing.
+* The monthly district table is recomputed from partial sums per arrival day,
+  station and month.  When a day is read again, its newer sums replace the
+  older ones.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from isobar.functions.dates import date_tokens
 from isobar.functions.numbers import decimal_value, merge_sum_parts
-from isobar.operators.dedup import ARRIVAL_ORDER, latest_per_key, with_parsed_date
+from isobar.operators.dedup import latest_per_key, observation_dedup
 from isobar.operators.locations import attach_district, district_lookup
 from isobar.operators.monthly import MONTHLY_COLUMNS, monthly_from_parts, monthly_sum_parts, sort_by_report_key
-from isobar.schemas import WEATHER_COLUMNS
 from isobar.session import run_dir
-from isobar.sinks.versioned import VersionedTable
+from isobar.sinks.ledger import BatchLedger
 from isobar.sources.tables import read_locations, read_observations
 
 DAY = "arrival_day"
-
-
-class ArrivalDayLog:
-    """A folder of delta commits and the arrival days they applied.
-
-    Each :meth:`apply` writes one commit partition holding the deltas of
-    all its arrival days (the day stays a column), then records those days
-    with the commit id.  Readers see only recorded commits, so a crash
-    between the two writes leaves nothing visible, and a retried commit
-    rewrites the same partition.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _read(self, sub):
-        try:
-            return self.spark.read.parquet(f"{self.path}/{sub}")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def _log(self) -> DataFrame:
-        log = self._read("_applied")
-        return log if log is not None else self.spark.createDataFrame([], f"{DAY} date, commit bigint")
-
-    def applied_days(self) -> DataFrame:
-        """Distinct arrival days already applied."""
-        return self._log().select(DAY).distinct()
-
-    def pending(self, arrivals: DataFrame, until=None) -> DataFrame:
-        """Arrivals of days not applied yet (up to ``until`` inclusive)."""
-        rows = arrivals.withColumn(DAY, F.to_date("received_at"))
-        if until is not None:
-            rows = rows.where(F.col(DAY) <= F.lit(until))
-        return rows.join(F.broadcast(self.applied_days()), DAY, "left_anti")
-
-    def apply(self, deltas: DataFrame) -> int:
-        """Write the deltas of every pending day as one commit, then record
-        the days it applied; returns the commit id."""
-        top = self._log().agg(F.max("commit")).first()[0]
-        commit = 0 if top is None else int(top) + 1
-        deltas.write.mode("overwrite").parquet(f"{self.path}/deltas/commit={commit}")
-        written = self.spark.read.parquet(f"{self.path}/deltas/commit={commit}")
-        days = written.select(DAY).distinct().withColumn("commit", F.lit(commit).cast("bigint"))
-        days.write.mode("append").parquet(f"{self.path}/_applied")
-        return commit
-
-    def commit_deltas(self, commit: int) -> DataFrame:
-        """The delta rows written by one commit."""
-        return self.spark.read.parquet(f"{self.path}/deltas/commit={commit}")
-
-    def deltas(self):
-        """Deltas of the recorded commits."""
-        rows = self._read("deltas")
-        if rows is None:
-            return None
-        commits = self._log().select("commit").distinct()
-        return rows.join(F.broadcast(commits), "commit", "left_semi").drop("commit")
-
-
-def upsert_days(log: ArrivalDayLog, observations: DataFrame, until=None) -> None:
-    """Merge every pending arrival day into the daily station table.
-
-    Each day's delta holds, per ``(location_id, date)``, the row that wins
-    within that day; rows without a parseable date are not merged.
-    """
-    rows = log.pending(with_parsed_date(observations).where(F.col("date").isNotNull()), until)
-    deltas = latest_per_key(rows.select(DAY, *WEATHER_COLUMNS, *ARRIVAL_ORDER), [DAY, "location_id", "date"])
-    log.apply(deltas)
-
-
-def current_daily_table(log: ArrivalDayLog) -> DataFrame:
-    """The stored daily station table: the winner of every key over all
-    applied days."""
-    deltas = log.deltas()
-    winners = latest_per_key(deltas.drop(DAY), ["location_id", "date"])
-    return winners.select(*WEATHER_COLUMNS, "source_file", "line_no", "received_at")
-
-
-def clean_table_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: apply the arrival days in two runs (as after a stop), then
-    return the stored table; it equals the latest-arrival deduplication."""
-    log = ArrivalDayLog(spark, run_dir(spark, "clean_table_upsert"))
-    observations = read_observations(spark, source_dir)
-    middle = observations.select(F.percentile_approx(F.to_date("received_at"), 0.5).alias("d")).first()["d"]
-    upsert_days(log, observations, until=middle)
-    upsert_days(log, observations)
-    return current_daily_table(log)
-
-
-def monthly_deltas(log: ArrivalDayLog, observations: DataFrame, since_year: int = 2014, until=None) -> int:
-    """Add the partial monthly sums of every pending arrival day, per
-    station and month, by the line-path reading rules."""
+MONTH_KEYS = ["district", "year", "month"]
+
+
+def landed(observations: DataFrame, since: dt.date = None, until: dt.date = None) -> DataFrame:
+    """Readings that landed from day ``since`` to day ``until``, both
+    included; those without an arrival time are always taken."""
+    at = F.col("received_at")
+    if since is not None:
+        observations = observations.where(at.isNull() | (at >= F.lit(since).cast("timestamp_ntz")))
+    if until is not None:
+        observations = observations.where(at.isNull() | (at < F.lit(until + dt.timedelta(1)).cast("timestamp_ntz")))
+    return observations
+
+
+def upsert_days(ledger: BatchLedger, observations: DataFrame, until: dt.date = None) -> None:
+    """Merge the readings that landed since the last run into the daily
+    station table; rows without a parseable date are not merged."""
+    batch, stored = ledger.next_batch(), ledger.newest("daily")
+    if stored is None:
+        merged = observation_dedup(landed(observations, until=until))
+    else:
+        since = stored.agg(F.to_date(F.max("received_at"))).first()[0]
+        news = observation_dedup(landed(observations, since, until))
+        merged = latest_per_key(stored.unionByName(news), ["location_id", "date"]).select(stored.columns)
+    ledger.write("daily", merged, batch)
+    ledger.commit(batch)
+
+
+def clean_table_upsert(spark: SparkSession, source_dir: str, state: str = None) -> DataFrame:
+    """Job: bring the daily station table kept in the folder ``state`` up to
+    date and return it; without a folder, a new table is built."""
+    ledger = BatchLedger(spark, state or run_dir(spark, "clean_table_upsert"))
+    upsert_days(ledger, read_observations(spark, source_dir))
+    return ledger.newest("daily")
+
+
+def arrival_day_sums(observations: DataFrame, since_year: int = 2014) -> DataFrame:
+    """Partial monthly sums per arrival day, station and month, by the
+    line-path reading rules; readings without an arrival time share one day."""
     month, year = date_tokens("date")
     rows = observations.select(
+        F.coalesce(F.to_date("received_at"), F.lit(dt.date(1970, 1, 1))).alias(DAY),
         "location_id",
-        "received_at",
         year.alias("year"),
         month.alias("month"),
-        decimal_value("temperature_mean").alias("t"),
-        decimal_value("precipitation_hours").alias("h"),
+        decimal_value("temperature_mean").alias("temperature_mean"),
+        decimal_value("precipitation_hours").alias("precipitation_hours"),
     ).where(
-        F.col("year").isNotNull()
-        & F.col("month").isNotNull()
-        & F.col("t").isNotNull()
-        & F.col("h").isNotNull()
+        F.col("month").isNotNull()
+        & F.col("temperature_mean").isNotNull()
+        & F.col("precipitation_hours").isNotNull()
         & (F.col("year") >= since_year)
     )
-    pending = log.pending(rows, until).withColumnsRenamed({"h": "precipitation_hours", "t": "temperature_mean"})
-    return log.apply(monthly_sum_parts(pending, [DAY, "location_id", "year", "month"]))
-
-
-def current_monthly_table(log: ArrivalDayLog, locations: DataFrame, only=None) -> DataFrame:
-    """The monthly district table from all applied days: hours summed, the
-    mean temperature from summed parts, rounded to hundredths halves up.
-    With ``only`` (station-months), just the district-months they touch."""
-    deltas = log.deltas()
-    if only is not None:
-        lookup = district_lookup(locations)
-        touched = attach_district(only, lookup, "inner").select("district", "year", "month").distinct()
-        stations = attach_district(deltas.select("location_id").distinct(), lookup, "inner")
-        keep = stations.join(touched, "district").select("location_id", "year", "month").distinct()
-        deltas = deltas.join(keep, ["location_id", "year", "month"], "left_semi")
-    parts = [*merge_sum_parts("h"), *merge_sum_parts("t")]
-    per_station = deltas.groupBy("location_id", "year", "month").agg(*parts)
-    named = attach_district(per_station, district_lookup(locations), "inner")
-    monthly = monthly_from_parts(named.groupBy("district", "year", "month").agg(*parts))
-    return sort_by_report_key(monthly).select(*MONTHLY_COLUMNS)
+    return monthly_sum_parts(rows, [DAY, "location_id", "year", "month"])
+
+
+def current_sums(ledger: BatchLedger, batch: int) -> DataFrame:
+    """The newest sums of each arrival day, up to ``batch``."""
+    sums = ledger.read("sums", through=batch)
+    newest = sums.groupBy(DAY).agg(F.max("batch").alias("batch"))
+    return sums.join(newest, [DAY, "batch"], "left_semi")
 
 
 def refresh_monthly_table(
-    log: ArrivalDayLog, stored: VersionedTable, observations: DataFrame, locations: DataFrame, until=None
+    ledger: BatchLedger, observations: DataFrame, locations: DataFrame, until: dt.date = None
 ) -> None:
-    """Apply the pending arrival days, recompute only the district-months
-    their rows touch from all applied days, and merge those into the stored
-    monthly table as a new version (numbered by the commit, so a retried
-    run rewrites the same version)."""
-    commit = monthly_deltas(log, observations, until=until)
-    touched = log.commit_deltas(commit).select("location_id", "year", "month").distinct()
-    recomputed = current_monthly_table(log, locations, only=touched)
-    stored.upsert(recomputed, ["district", "year", "month"], commit)
+    """Recompute the district-months that new readings or changed station
+    names touch, and merge them into the stored monthly table.
 
-
-def stored_monthly_table(stored: VersionedTable) -> DataFrame:
+    A renamed station touches all its months under the old and the new name;
+    district-months left without readings go.
+    """
+    batch, stored = ledger.next_batch(), ledger.read("sums")
+    since = None if stored is None else stored.agg(F.max(DAY)).first()[0]
+    touched = ledger.write("sums", arrival_day_sums(landed(observations, since, until)), batch)
+    touched = touched.select("location_id", "year", "month")
+    stations = ledger.write("stations", district_lookup(locations), batch)
+    sums, names = current_sums(ledger, batch), stations
+    earlier = ledger.newest("stations", before=batch)
+    if earlier is not None:
+        both = earlier.unionByName(stations)
+        renamed = both.groupBy("location_id", "district").count().where("count = 1").select("location_id").distinct()
+        moved = sums.join(renamed, "location_id", "left_semi").select("location_id", "year", "month")
+        touched, names = touched.unionByName(moved), both.distinct()
+    changed = touched.distinct().join(names, "location_id").select(*MONTH_KEYS).distinct()
+    parts = attach_district(sums, stations).join(changed, MONTH_KEYS, "left_semi")
+    merged = parts.groupBy(*MONTH_KEYS).agg(*merge_sum_parts("h"), *merge_sum_parts("t"))
+    ledger.upsert("monthly", monthly_from_parts(merged), MONTH_KEYS, batch, replaced=changed)
+    ledger.commit(batch)
+
+
+def stored_monthly_table(ledger: BatchLedger) -> DataFrame:
     """The stored monthly district table, ordered by the report key."""
-    return sort_by_report_key(stored.latest()).select(*MONTHLY_COLUMNS)
-
-
-def incremental_monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: refresh the stored monthly district table over the arrival days
-    in two runs (as after a stop); the result equals the full monthly
-    table."""
-    base = run_dir(spark, "incremental_monthly_refresh")
-    log = ArrivalDayLog(spark, f"{base}/log")
-    stored = VersionedTable(spark, f"{base}/table")
-    observations = read_observations(spark, source_dir)
-    locations = read_locations(spark, source_dir)
-    middle = observations.select(F.percentile_approx(F.to_date("received_at"), 0.5).alias("d")).first()["d"]
-    refresh_monthly_table(log, stored, observations, locations, until=middle)
-    refresh_monthly_table(log, stored, observations, locations)
-    return stored_monthly_table(stored)
+    return sort_by_report_key(ledger.newest("monthly")).select(*MONTHLY_COLUMNS)
+
+
+def incremental_monthly_refresh(spark: SparkSession, source_dir: str, state: str = None) -> DataFrame:
+    """Job: bring the monthly district table kept in the folder ``state`` up
+    to date and return it; without a folder, a new table is built."""
+    ledger = BatchLedger(spark, state or run_dir(spark, "incremental_monthly_refresh"))
+    refresh_monthly_table(ledger, read_observations(spark, source_dir), read_locations(spark, source_dir))
+    return stored_monthly_table(ledger)

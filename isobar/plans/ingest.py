@@ -4,7 +4,6 @@ quarantine, per-file audit and the once-per-file ingest."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.joins import dimension_join
 from isobar.operators.quality import delivery_file_audit as audit_files
 from isobar.operators.quality import feed_line_statuses
 from isobar.session import run_dir
@@ -58,41 +57,46 @@ def run_line_validation(feed: DataFrame, quarantine: str) -> DataFrame:
     return statuses.select(*INGEST_COLUMNS, "status")
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def first_deliveries(feed: DataFrame, registry: DataFrame = None) -> DataFrame:
     """Lines of the earliest delivery of each file name, copies removed.
 
-    The per-file earliest arrival is a small table (one row per file); it
-    is joined back with a checked broadcast, or salted when there are too
-    many files, so one very large file does not become one task.
+    A name in ``registry`` stands for the delivery recorded there: the rest
+    of that delivery is taken, any other delivery of the name is not.
     """
     first = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    earliest = dimension_join(feed, first, ["file_name", "received_at"], "left_semi")
-    return earliest.dropDuplicates(["file_name", "line_no"])
+    if registry is not None:
+        known = registry.groupBy("file_name").agg(F.min("received_at").alias("loaded_at"))
+        first = first.join(known, "file_name", "left").select(
+            "file_name", F.coalesce("loaded_at", "received_at").alias("received_at")
+        )
+    return feed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
 
 
 def ingest_batch(feed: DataFrame, ledger: BatchLedger, batch: int) -> None:
-    """Load the files of ``feed`` not loaded before as batch ``batch``.
+    """Load what ``feed`` holds of deliveries not loaded before as batch ``batch``.
 
-    Only the earliest delivery of each file name counts, and a name already
-    in the ledger's registry of loaded files is skipped, so a rerun or a
-    re-delivery adds nothing.  Good lines go to the typed table, the others
-    to the quarantine with their reason; then the batch is committed.
+    Only the earliest delivery of each file name counts, and each of its
+    lines once, so a rerun or a re-delivery adds nothing and a delivery
+    split over several batches loads in full.  Good lines go to the typed
+    table, the others to the quarantine with their reason; then the batch is
+    committed.
     """
-    lines = first_deliveries(feed)
-    loaded = ledger.read("registry", before=batch)
-    if loaded is not None:
-        lines = dimension_join(lines, loaded.select("file_name"), "file_name", "left_anti")
-    statuses = feed_line_statuses(lines).cache()
+    registry = ledger.read("registry") if ledger.last() is not None else None
+    lines = first_deliveries(feed, registry)
+    if registry is not None:
+        continued = lines.join(registry, ["file_name", "received_at"], "left_semi").select("file_name").distinct()
+        if not continued.isEmpty():
+            loaded = ledger.read("lines").select("file_name", "line_no").join(continued, "file_name", "left_semi")
+            lines = lines.join(loaded, ["file_name", "line_no"], "left_anti")
+    statuses = ledger.write("lines", feed_line_statuses(lines), batch)
     typed = statuses.where(F.col("status") == "ok").select(
         *INGEST_COLUMNS, *typed_weather_fields(F.col("line"), trim_text=True, parse_dates=True)
     )
     ledger.write("weather", typed, batch)
-    bad = statuses.where(F.col("status") != "ok").where(F.col("status") != "header")
+    bad = statuses.where(F.col("status").isin(*BAD_STATUSES))
     ledger.write("quarantine", bad.select(*INGEST_COLUMNS, "line", F.col("status").alias("reason")), batch)
-    files = statuses.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    ledger.write("registry", files, batch)
+    ledger.write("registry", statuses.select("file_name", "received_at").distinct(), batch)
     ledger.commit(batch)
-    statuses.unpersist()
 
 
 def ingested_weather(ledger: BatchLedger) -> DataFrame:
@@ -129,9 +133,11 @@ def delivery_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_files(read_feed_lines(spark, source_dir))
 
 
-def weather_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: each delivered file loaded once into typed daily rows."""
-    return run_file_ingest(read_feed_lines(spark, source_dir), run_dir(spark, "weather_file_ingest"))
+def weather_file_ingest(spark: SparkSession, source_dir: str, state: str = None) -> DataFrame:
+    """Job: each delivered file loaded once into the typed table kept in the
+    folder ``state``; without a folder, a new table is built."""
+    return run_file_ingest(read_feed_lines(spark, source_dir), state or run_dir(spark, "weather_file_ingest"))
+
 
 # Reference SQL (DuckDB) for the per-file audit, over ``feed_lines``.
 DELIVERY_FILE_AUDIT_SQL = "with v as (" + WEATHER_LINE_VALIDATION_SQL + """),

@@ -1,65 +1,76 @@
-"""Tables written in numbered batches, made visible by a commit log.
+"""Tables written in numbered batches, made visible by one commit log.
 
-A batch's rows go to the partition ``batch=<id>`` of each of its tables;
-the batch becomes visible only when its id is appended to the commit log.
-A crash between the two leaves rows no reader sees, and writing a batch id
-again replaces its partitions, so a retried batch (a restarted job or a
-replayed streaming epoch) never doubles its rows.
+A batch's rows go to the folder ``batch=<id>`` of each of its tables; the
+batch becomes visible only when its id is appended to the commit log, as the
+last write.  Batches run one after another, so every batch up to the largest
+committed id is complete.  A stop before the commit leaves rows that no
+reader sees and that the next run, taking the same id, replaces.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from isobar.session import path_exists
 
 
 class BatchLedger:
-    """A folder of batch-partitioned tables sharing one commit log."""
+    """A folder of tables sharing one commit log.
+
+    A table either adds up over its batches (:meth:`read`) or is written
+    whole by each batch (:meth:`newest`).
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _read(self, sub: str):
-        try:
-            return self.spark.read.parquet(f"{self.path}/{sub}")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def committed(self) -> DataFrame:
-        """Distinct committed batch ids (column ``batch``)."""
-        log = self._read("_commits")
-        if log is None:
-            return self.spark.createDataFrame([], "batch bigint")
-        return log.select("batch").distinct()
+    def last(self, before: int = None):
+        """The largest committed batch id (below ``before`` if given), or None."""
+        if not path_exists(self.spark, f"{self.path}/_commits"):
+            return None
+        log = self.spark.read.schema("batch bigint").parquet(f"{self.path}/_commits")
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        return log.agg(F.max("batch")).first()[0]
 
     def next_batch(self) -> int:
         """One more than the largest committed batch id."""
-        top = self.committed().agg(F.max("batch")).first()[0]
-        return 0 if top is None else int(top) + 1
+        last = self.last()
+        return 0 if last is None else last + 1
 
-    def write(self, table: str, rows: DataFrame, batch: int) -> None:
-        """Write (or rewrite) ``rows`` as batch ``batch`` of ``table``."""
-        (
-            rows.withColumn("batch", F.lit(batch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/{table}")
-        )
+    def write(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Write (or rewrite) ``rows`` as batch ``batch`` of ``table``;
+        returns the rows as written."""
+        folder = f"{self.path}/{table}/batch={int(batch)}"
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def commit(self, batch: int) -> None:
         """Make batch ``batch`` visible in every table."""
-        self.spark.createDataFrame([(batch,)], "batch bigint").write.mode("append").parquet(f"{self.path}/_commits")
+        row = self.spark.range(batch, batch + 1, 1, 1).withColumnRenamed("id", "batch")
+        row.write.mode("append").parquet(f"{self.path}/_commits")
 
-    def read(self, table: str, before: int = None):
-        """Committed rows of ``table`` (optionally only batches below
-        ``before``); None when nothing was ever written."""
-        rows = self._read(table)
-        if rows is None:
+    def read(self, table: str, through: int = None):
+        """Rows of all batches of ``table`` with their ``batch``, up to the
+        last committed one or ``through``; None without any."""
+        last = self.last() if through is None else through
+        if last is None or not path_exists(self.spark, f"{self.path}/{table}"):
             return None
-        done = self.committed()
-        if before is not None:
-            done = done.where(F.col("batch") < before)
-        return rows.join(F.broadcast(done), "batch", "left_semi")
+        return self.spark.read.parquet(f"{self.path}/{table}").where(F.col("batch") <= last)
+
+    def newest(self, table: str, before: int = None):
+        """Rows of the last committed batch (below ``before`` if given); None without any."""
+        last = self.last(before)
+        return None if last is None else self.spark.read.parquet(f"{self.path}/{table}/batch={last}")
+
+    def upsert(self, table: str, updates: DataFrame, keys: list, batch: int, replaced: DataFrame = None) -> None:
+        """Write the previous batch's table with ``updates`` in place of the
+        rows whose keys are in ``replaced`` (by default those of ``updates``)."""
+        merged, previous = updates, self.newest(table, before=batch)
+        if previous is not None:
+            gone = (updates if replaced is None else replaced).select(*(F.col(k).alias(f"gone_{k}") for k in keys))
+            same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in keys))
+            merged = previous.join(gone, same, "left_anti").unionByName(updates)
+        self.write(table, merged, batch)

@@ -9,10 +9,11 @@ from isobar.operators.locations import attach_district, district_lookup
 from isobar.operators.quality import arrival_lag_days
 from isobar.plans.ingest import ingest_batch, ingested_weather
 from isobar.sinks.ledger import BatchLedger
-from isobar.sinks.versioned import VersionedTable
 from isobar.streaming.sources import run_until_caught_up
 
 _DAY_SECONDS = 86400
+# The table that a query rewrites on every trigger.
+RESULT = "result"
 
 
 def wall_clock_instant(col):
@@ -37,13 +38,14 @@ def feed_ingest(feed_stream: DataFrame, ledger_path: str, checkpoint: str):
     Each micro-batch is loaded as ledger batch ``epoch_id``: the earliest
     delivery of each new file name goes to the typed table, bad lines to the
     quarantine, and the names to the registry, so later deliveries of a seen
-    name add nothing.  A replayed epoch rewrites its own batch.
+    name add nothing.  An epoch replayed after its commit is passed over.
     """
     spark = feed_stream.sparkSession
     ledger = BatchLedger(spark, ledger_path)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(batch, ledger, int(epoch_id))
+        if epoch_id != ledger.last():
+            ingest_batch(batch, ledger, epoch_id)
 
     return run_until_caught_up(feed_stream.writeStream.foreachBatch(load), checkpoint)
 
@@ -66,10 +68,12 @@ def monthly_district_totals(readings: DataFrame, locations: DataFrame, result_pa
         F.sum(valid("precipitation_hours").cast("double")).alias("total_precip_hours"),
         F.avg(valid("temperature_mean").cast("double")).alias("mean_temp"),
     )
-    table = VersionedTable(spark, result_path)
+    ledger = BatchLedger(spark, result_path)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch, epoch_id)
+        if epoch_id != ledger.last():
+            ledger.write(RESULT, batch, epoch_id)
+            ledger.commit(epoch_id)
 
     return run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -85,17 +89,19 @@ def latest_reading_per_location(readings: DataFrame, result_path: str, checkpoin
     latest = dated.groupBy("location_id").agg(
         F.max(F.struct(*LATEST_ORDER, "temperature_mean", "precipitation_hours")).alias("r")
     ).select("location_id", "r.date", "r.temperature_mean", "r.precipitation_hours", "r.received_at")
-    table = VersionedTable(spark, result_path)
+    ledger = BatchLedger(spark, result_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch, "location_id", epoch_id)
+        if epoch_id != ledger.last():
+            ledger.upsert(RESULT, batch, ["location_id"], epoch_id)
+            ledger.commit(epoch_id)
 
     return run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def latest_table(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest version written by a versioned streaming result."""
-    return VersionedTable(spark, result_path).latest()
+    """The result of the last committed trigger."""
+    return BatchLedger(spark, result_path).newest(RESULT)
 
 
 def late_arrival_counts(readings: DataFrame, sink_path: str, checkpoint: str, late_after_days: int = 7, delay: str = "1 day"):
@@ -144,10 +150,13 @@ def weekly_max_with_watermark(readings: DataFrame, sink_path: str, checkpoint: s
     """Weekly maximum temperature per ISO week (Monday to Sunday) of the
     reading date.  A week is closed and appended once the watermark, the
     latest reading date seen minus ``allowed_lateness``, passes its end;
-    rows for closed weeks that land later are dropped."""
-    dated = readings.select(
-        wall_clock_instant(parse_date("date")).alias("day"), "temperature_max"
-    ).where(F.col("day").isNotNull())
+    rows for closed weeks that land later are dropped.  Readings dated after
+    the day they landed are mistaken and left out, lest one of them close
+    every open week."""
+    date = parse_date("date")
+    dated = readings.where(date <= F.to_date("received_at")).select(
+        wall_clock_instant(date).alias("day"), "temperature_max"
+    )
     weekly = (
         dated.withWatermark("day", allowed_lateness)
         .groupBy(F.window("day", "7 days", "7 days", "4 days").alias("w"))

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``landing_dir``, oldest first,
-    at most ``files_per_trigger`` new files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", False)
-        .parquet(landing_dir)
-    )
+def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int = None) -> DataFrame:
+    """Stream the Parquet files landing in ``landing_dir``, oldest first:
+    all new files in one micro-batch, or at most ``files_per_trigger``."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def run_until_caught_up(writer, checkpoint: str):

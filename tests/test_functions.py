@@ -117,3 +117,11 @@ def test_typed_and_line_path_reads(spark):
     lines = {r.line_no: r for r in read_weather_lines(feed).collect()}
     assert sorted(lines) == [2, 6]
     assert lines[6].location_id == "01" and (lines[6].year, lines[6].month) == (2015, 2)
+
+
+def test_sums_keep_values_outside_the_decimal_range(spark):
+    from isobar.functions.numbers import exact_sum, exact_sum_parts
+
+    rows = spark.createDataFrame([("small", 1e-12), ("small", 2e-12), ("large", 1e21), ("plain", 0.1), ("plain", 0.2)], "k string, x double")
+    sums = rows.groupBy("k").agg(*exact_sum_parts("x", "x")).select("k", exact_sum("x").alias("total"))
+    assert {r.k: r.total for r in sums.collect()} == {"small": pytest.approx(3e-12, abs=0, rel=1e-9), "large": 1e21, "plain": 0.3}

@@ -36,17 +36,6 @@ def test_clean_join_broadcasts(tables):
     assert "BroadcastHashJoin" in _plan(attach_locations(obs, loc))
 
 
-def test_salted_join_when_dimension_is_large(tables):
-    obs, loc = tables
-    joined = attach_locations(obs, loc.select("*"))
-    from isobar.operators.joins import dimension_join
-
-    salted = dimension_join(obs, loc.select("location_id", "city_name"), "location_id", "left", max_rows=1)
-    plan = _plan(salted)
-    assert "BroadcastHashJoin" not in plan or "_isobar_salt" in plan
-    assert salted.count() == joined.count()
-
-
 def test_peak_is_top_k(tables):
     obs, loc = tables
     plan = _plan(peak_precipitation(monthly.monthly_table(obs, loc)))
@@ -68,15 +57,3 @@ def test_no_python_udf(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.01"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
-
-
-def test_salted_semi_and_anti_joins_keep_semantics(spark):
-    from isobar.operators.joins import dimension_join
-
-    # Made-up keys: one hot key holding most fact rows.
-    fact = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("none", 2)], "k string, v int")
-    dim = spark.createDataFrame([("hot",), ("cold",)], "k string")
-    for how in ("left_semi", "left_anti", "left", "inner"):
-        salted = sorted(tuple(r) for r in dimension_join(fact, dim, "k", how, max_rows=1).collect())
-        plain = sorted(tuple(r) for r in fact.join(dim, "k", how).collect())
-        assert salted == plain, how

@@ -1,22 +1,16 @@
-"""Incremental tables and restart-safe sinks: splitting the arrivals
-differently, rerunning, replaying a batch or crashing before a commit never
-changes what readers see."""
+"""Tables kept between runs: however the arrivals are split, and wherever a
+run stops, the next runs end at the table that one full run gives."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from isobar.operators.dedup import observation_dedup
-from isobar.plans.incremental import (
-    ArrivalDayLog,
-    current_daily_table,
-    current_monthly_table,
-    monthly_deltas,
-    upsert_days,
-)
+from isobar.plans.incremental import refresh_monthly_table, stored_monthly_table, upsert_days
+from isobar.plans.ingest import ingest_batch, ingested_weather
 from isobar.plans.monthly import monthly_table
 from isobar.sinks.ledger import BatchLedger
-from isobar.sinks.versioned import VersionedTable
 from tests.conftest import assert_same_rows
 
 
@@ -25,48 +19,99 @@ def _tables(spark, root):
     return spark.read.parquet(f"{folder}/observations.parquet"), spark.read.parquet(f"{folder}/locations.parquet")
 
 
-def test_daily_upsert_any_split_equals_dedup(spark, data_root, scratch):
+class Stopped(Exception):
+    pass
+
+
+class StoppingLedger(BatchLedger):
+    """A ledger whose job stops right before its n-th write."""
+
+    def __init__(self, spark, path, writes):
+        super().__init__(spark, path)
+        self.left = writes
+
+    def _step(self):
+        if self.left == 0:
+            raise Stopped
+        self.left -= 1
+
+    def write(self, table, rows, batch):
+        self._step()
+        return super().write(table, rows, batch)
+
+    def commit(self, batch):
+        self._step()
+        super().commit(batch)
+
+
+def test_daily_table_after_partial_and_stopped_runs(spark, data_root, scratch):
     obs, _ = _tables(spark, data_root)
     expected = observation_dedup(obs).collect()
-    log = ArrivalDayLog(spark, f"{scratch}/three")
-    for until in (dt.date(2013, 1, 1), dt.date(2019, 6, 30), None):
-        upsert_days(log, obs, until=until)
-    assert_same_rows(current_daily_table(log).collect(), expected)
-    commits = log.deltas().count()
-    upsert_days(log, obs)
-    assert log.deltas().count() == commits
-    assert_same_rows(current_daily_table(log).collect(), expected)
+    ledger = BatchLedger(spark, scratch)
+    upsert_days(ledger, obs, until=dt.date(2016, 6, 30))
+    for writes in (0, 1):
+        with pytest.raises(Stopped):
+            upsert_days(StoppingLedger(spark, scratch, writes), obs)
+    for _ in range(2):
+        upsert_days(ledger, obs)
+        assert_same_rows(ledger.newest("daily").collect(), expected)
 
 
-def test_reapplied_day_changes_nothing(spark, data_root, scratch):
+def test_rows_landing_later_on_a_merged_day_are_merged(spark, data_root, scratch):
     obs, _ = _tables(spark, data_root)
-    log = ArrivalDayLog(spark, f"{scratch}/again")
-    upsert_days(log, obs)
-    before = current_daily_table(log).collect()
-    # Apply one day's delta a second time, as if the record of applied days
-    # had been lost: the max-merge absorbs it.
-    day = log.deltas().select(F.min("arrival_day")).first()[0]
-    log.apply(log.deltas().where(F.col("arrival_day") == day))
-    assert_same_rows(current_daily_table(log).collect(), before)
+    day = obs.select(F.expr("percentile_approx(to_date(received_at), 0.5)")).first()[0]
+    landed = F.to_date("received_at")
+    half_day = obs.where((landed < day) | ((landed == day) & (F.col("line_no") % 2 == 0)))
+    ledger = BatchLedger(spark, scratch)
+    upsert_days(ledger, half_day)
+    upsert_days(ledger, obs)
+    assert_same_rows(ledger.newest("daily").collect(), observation_dedup(obs).collect())
 
 
-def test_monthly_refresh_any_split_equals_full_table(spark, data_root, scratch):
+@pytest.mark.parametrize("writes", range(5))
+def test_monthly_table_after_a_stop_between_writes(spark, data_root, scratch, writes):
     obs, loc = _tables(spark, data_root)
-    expected = monthly_table(obs, loc).collect()
-    log = ArrivalDayLog(spark, f"{scratch}/monthly")
-    for until in (dt.date(2012, 3, 1), dt.date(2016, 8, 15), dt.date(2021, 1, 1), None):
-        monthly_deltas(log, obs, until=until)
-    assert_same_rows(current_monthly_table(log, loc).collect(), expected)
-    monthly_deltas(log, obs)
-    assert_same_rows(current_monthly_table(log, loc).collect(), expected)
+    refresh_monthly_table(BatchLedger(spark, scratch), obs, loc, until=dt.date(2018, 8, 15))
+    if writes < 4:
+        with pytest.raises(Stopped):
+            refresh_monthly_table(StoppingLedger(spark, scratch, writes), obs, loc)
+    ledger = BatchLedger(spark, scratch)
+    refresh_monthly_table(ledger, obs, loc)
+    assert_same_rows(stored_monthly_table(ledger).collect(), monthly_table(obs, loc).collect())
+
+
+def test_monthly_table_follows_renamed_stations_and_half_days(spark, data_root, scratch):
+    obs, loc = _tables(spark, data_root)
+    day = obs.select(F.expr("percentile_approx(to_date(received_at), 0.7)")).first()[0]
+    landed = F.to_date("received_at")
+    half_day = obs.where((landed < day) | ((landed == day) & (F.col("line_no") % 2 == 0)))
+    # Made-up earlier names for every third station.
+    earlier = F.when(F.col("location_id") % 3 == 0, F.concat(F.lit("Old "), "city_name")).otherwise(F.col("city_name"))
+    ledger = BatchLedger(spark, scratch)
+    refresh_monthly_table(ledger, half_day, loc.withColumn("city_name", earlier))
+    refresh_monthly_table(ledger, obs, loc)
+    assert_same_rows(stored_monthly_table(ledger).collect(), monthly_table(obs, loc).collect())
+
+
+def test_delivery_split_over_batches_loads_once_in_full(spark, scratch):
+    # Made-up deliveries: one file in two parts that overlap, then a re-delivery.
+    line = "1,1/{},3" + "," * 18
+    first, again = dt.datetime(2020, 1, 9, 8), dt.datetime(2020, 1, 10, 8)
+    rows = [("a.csv", n, line.format(f"{n}/2020"), first) for n in range(2, 10)]
+    schema = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
+    ledger = BatchLedger(spark, scratch)
+    redelivered = [(*row[:3], again) for row in rows] + [("a.csv", 10, line.format("10/2020"), again)]
+    for part in (rows[:5], rows[3:] + redelivered, redelivered):
+        ingest_batch(spark.createDataFrame(part, schema), ledger, ledger.next_batch())
+    loaded = [(r.line_no, r.received_at) for r in ingested_weather(ledger).collect()]
+    assert sorted(loaded) == [(n, first) for n in range(2, 10)]
 
 
 def test_ledger_hides_uncommitted_and_rewrites_replays(spark, scratch):
     ledger = BatchLedger(spark, f"{scratch}/ledger")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     ledger.write("t", rows, 0)
-    assert ledger.read("t") is not None and ledger.read("t").count() == 0
-    ledger.commit(0)
+    assert ledger.read("t") is None and ledger.newest("t") is None
     ledger.write("t", rows, 0)
     ledger.commit(0)
     assert sorted(tuple(r) for r in ledger.read("t").drop("batch").collect()) == [(1, "a"), (2, "b")]
@@ -75,25 +120,14 @@ def test_ledger_hides_uncommitted_and_rewrites_replays(spark, scratch):
     assert ledger.next_batch() == 1
 
 
-def test_versioned_upsert_is_idempotent_per_version(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/versions")
-    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), "k", 0)
-    update = spark.createDataFrame([(2, 21), (3, 30)], "k int, v int")
-    table.upsert(update, "k", 1)
-    table.upsert(update, "k", 1)
-    assert sorted(tuple(r) for r in table.latest().collect()) == [(1, 10), (2, 21), (3, 30)]
-
-
-def test_stored_monthly_table_after_partial_refreshes(spark, data_root, scratch):
-    from isobar.plans.incremental import refresh_monthly_table, stored_monthly_table
-
-    obs, loc = _tables(spark, data_root)
-    expected = monthly_table(obs, loc).collect()
-    log = ArrivalDayLog(spark, f"{scratch}/log")
-    stored = VersionedTable(spark, f"{scratch}/table")
-    for until in (dt.date(2011, 5, 1), dt.date(2015, 2, 1), dt.date(2020, 11, 30), None):
-        refresh_monthly_table(log, stored, obs, loc, until=until)
-    assert_same_rows(stored_monthly_table(stored).collect(), expected)
+def test_ledger_upsert_replaces_keys_null_included(spark, scratch):
+    ledger = BatchLedger(spark, f"{scratch}/versions")
+    ledger.upsert("t", spark.createDataFrame([(1, 10), (2, 20), (None, 5)], "k int, v int"), ["k"], 0)
+    ledger.commit(0)
+    for _ in range(2):
+        ledger.upsert("t", spark.createDataFrame([(2, 21), (3, 30), (None, 6)], "k int, v int"), ["k"], 1)
+    ledger.commit(1)
+    assert sorted(tuple(r) for r in ledger.newest("t").na.fill(0).collect()) == [(0, 6), (1, 10), (2, 21), (3, 30)]
 
 
 def test_written_daily_table_feeds_the_reports(spark, data_root, scratch):
