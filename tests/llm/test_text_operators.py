@@ -95,6 +95,31 @@ def test_prose_scores_above_shuffled_words(spark, data_root):
     assert row.b < row.a < 0
 
 
+def test_scores_of_stored_documents_tell_prose_from_shuffled_words(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 500").select("doc_id", "text")
+    counts = scoring.word_counts(documents)
+    network = scoring.train(documents, counts)
+    shuffled = documents.select("doc_id", F.array_join(F.shuffle(F.split("text", " ")), " ").alias("text"))
+    a, b = (scoring.score_documents(d, network, counts).agg(F.avg("mean")).first()[0] for d in (documents, shuffled))
+    assert b < a < 0
+
+
+def test_every_word_has_its_own_probability(spark):
+    uses = {f"w{i}": 1 + i % 7 for i in range(3000)}
+    texts = [" ".join(word for word, n in uses.items() if n > k) for k in range(7)]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    counts = scoring.word_counts(documents)
+    network = scoring.train(documents, counts, rounds=0)
+    assert len(network.vocabulary) > len(scoring.train(documents.where("doc_id = 6"), rounds=0).vocabulary)
+    single = spark.createDataFrame([(i, word, "x") for i, word in enumerate(uses)] + [(3000, None, "x"), (3001, " ", "x")], SCHEMA)
+    found = {r.doc_id: r for r in scoring.score_documents(single, network, counts).collect()}
+    assert [tuple(found.pop(i)) for i in (3000, 3001)] == [(3000, 0, 0.0, None), (3001, 0, 0.0, None)]
+    # untrained, the network gives each word its share of the corpus
+    expected = np.log(np.array(list(uses.values())) / sum(uses.values()))
+    assert np.allclose([found[i].log_probability for i in range(3000)], expected, atol=0.2)
+    assert abs(sum(np.exp(r.log_probability) for r in found.values()) - 1) < 0.03
+
+
 def test_fingerprints_tell_and_locate_edits(spark):
     text = "\n".join(f"line {i} has its own words {i * i}" for i in range(30))
     old = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x")], SCHEMA)
