@@ -5,6 +5,10 @@ pages of one host share a template, though.  Each page scores its containers and
 votes for the one that holds its text, named by the tags and classes on the way
 to it with their numbers left out.  The path with the most votes on a host then
 tells where the text is on all its pages; a page that lacks it uses its own vote.
+
+The body of an article can have a container of its own beside its title and lead.
+So the text comes from the outermost container around the voted one that is an
+article or lies apart from the site's navigation.
 """
 
 import re
@@ -43,14 +47,21 @@ _FURNITURE = re.compile(
     re.IGNORECASE,
 )
 
+#: Names of a site's navigation, which stands around articles; share bars, ads and forms also stand inside them.
+_NAVIGATION = re.compile(r"(?:^|[-_])(?:sidebar|menu|nav\w*|masthead)(?:$|[-_])", re.IGNORECASE)
+
+
+def names_of(attributes: str) -> list[str]:
+    """The words of an element's class, id and role."""
+    return " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
+
 
 def is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not inside_article:
         return True
     if name in SAFE or name in INLINE or name == "header" or "=" not in attributes:
         return False
-    words = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
-    return any(_FURNITURE.search(word) and not re.match(r"(?:has|with|no)-", word) for word in words)
+    return any(_FURNITURE.search(word) and not re.match(r"(?:has|with|no)-", word) for word in names_of(attributes))
 
 
 def step(name: str, attributes: str) -> str:
@@ -66,6 +77,8 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.text: list[str] = []
+        # paths of the containers around the site's navigation
+        self.layout: set[str] = set()
         # tag, path from the page's top, whether text in it counts
         self.stack: list[tuple[str, str, bool]] = [("", "", True)]
         at = 0
@@ -109,7 +122,10 @@ class Page:
             return
         _, path, counts = self.stack[-1]
         inside = ">article" in path or ">main" in path
-        self.stack.append((name, f"{path}>{step(name, attributes)}", counts and not is_furniture(name, attributes, inside)))
+        furniture = counts and is_furniture(name, attributes, inside)
+        if furniture and (name in ("nav", "menu") or any(_NAVIGATION.search(word) for word in names_of(attributes))):
+            self.layout.update(path for _, path, _ in self.stack)
+        self.stack.append((name, f"{path}>{step(name, attributes)}", counts and not furniture))
 
     def _close(self, name: str) -> None:
         if name not in INLINE:
@@ -134,13 +150,17 @@ class Page:
         enough = MIN_SHARE * sum(len(text) for _, text in self.blocks)
         return max((path for path, size in sizes.items() if size >= enough), key=lambda path: (path.count(">"), sizes[path], path), default=None)
 
+    def whole_article(self, path: str | None) -> str | None:
+        """The outermost container around ``path`` that is an article or main element or has no navigation in it."""
+        around = next((paths[: paths.index(path)] for paths, _ in self.blocks if path in paths), ())
+        return next((outer for outer in around if outer not in self.layout or re.search(r">(?:article|main)(?:\.[^>]*)?\Z", outer)), path)
+
     def main_text(self, path: str | None) -> str:
-        """The blocks under ``path``, or under the page's own vote if it has none there."""
-        found = [text for paths, text in self.blocks if path in paths]
-        if not found:
-            own = self.vote()
-            found = [text for paths, text in self.blocks if own is None or own in paths]
-        return "\n".join(found)
+        """The blocks of the article around ``path``, or around the page's own vote if it has none there."""
+        if not any(path in paths for paths, _ in self.blocks):
+            path = self.vote()
+        path = self.whole_article(path)
+        return "\n".join(text for paths, text in self.blocks if path is None or path in paths)
 
 
 def vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

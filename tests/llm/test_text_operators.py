@@ -61,6 +61,18 @@ def test_html_leaves_furniture_out(spark):
     assert found == {1: "Head 1\nOne & two three\nFour\nfive\nsix", 2: "Head 22\nOne & two three\nFour\nfive\nsix", 3: "", 4: "plain"}
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div class=post"])
+def test_html_keeps_title_and_lead_beside_the_body(spark, outer):
+    page = (
+        "<body><nav>menu</nav><div class=wrap><div class=sidebar>more</div><{0}><h1>Title {1}</h1><div class=lead>Lead</div><div class=share>share</div>"
+        "<div class=body><p>{2}</p><p>End</p></div></{3}></div><footer>end</footer></body>"
+    )
+    body = " ".join(["long"] * 99)
+    pages = [(i, f"http://a.example/{i}", page.format(outer, i, body, outer.split()[0])) for i in range(3)]
+    found = {r.page_id: r.text for r in html.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nLead\n{body}\nEnd" for i in range(3)}
+
+
 def test_reordered_benchmark_item_is_found(spark):
     parts = ["alpha beta gamma delta epsilon", "one two three four five six", "red green blue white black"]
     items = spark.createDataFrame([(1, ". ".join(parts)), (2, None), (None, "")], "item_id long, text string")
