@@ -25,12 +25,13 @@ SCHEMA = "lang_pred string, score double, rejected boolean"
 
 
 def language_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Raw dictionary content per language, from at most ``texts`` texts of ``chars`` characters each.
+    """Raw dictionary content per language, from at most ``texts`` different texts of ``chars`` characters each.
 
     The texts are those with the smallest hashes, so the choice does not depend
-    on partitioning.  Rows without a language or text are left out.
+    on partitioning.  Texts that begin alike count once, whatever their case, so
+    that copies do not fill a dictionary.  Rows without a language or text are left out.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", F.substring("text", 1, chars).alias("text"))
+    rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", F.lower(F.substring("text", 1, chars)).alias("text")).distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     samples: dict[str, list[str]] = {}

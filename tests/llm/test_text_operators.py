@@ -98,6 +98,12 @@ def test_language_on_held_out_documents(spark, data_root):
     assert [r.f.lang_pred for r in odd.collect()] == ["und"] * 3
 
 
+def test_language_samples_are_different_texts(spark):
+    texts = ["one text", "another text"] + ["copied", "Copied", "also copied"] * 50
+    samples = language.language_samples(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), texts=4)
+    assert sorted(samples["en"].decode().split("\n")) == ["also copied", "another text", "copied", "one text"]
+
+
 def test_prose_scores_above_shuffled_words(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang = 'en' and n_chars > 500").select("text")
     network = scoring.train(documents, rounds=4)
