@@ -10,7 +10,6 @@ at a partition's end form sequences whose lengths are powers of two, which need
 no padding.
 """
 
-import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -20,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar.llm.frames import read_table
-from isobar.llm.tokens import chunk_encoder
+from isobar.llm.tokens import chunk_encoder, tokenizer_file
 from isobar.llm.words import small_batches
 
 END_ID = 2
@@ -156,11 +155,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     return documents.select("doc_id", "text").mapInArrow(packer(tokenizer_path, capacity, end_id, with_ids), schema)
 
 
-def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
-    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stored documents packed into sequences of 4096 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents", "doc_id", "text"), tokenizer_file())

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isobar.llm.automaton import SuffixAutomaton
 from isobar.llm.frames import read_table, stored
 from isobar.llm.words import find_words, prefix_sums, slice_hashes, small_batches
 
@@ -102,71 +103,6 @@ def part_batches(window: int, size: int):
     return cut
 
 
-class SuffixAutomaton:
-    """All substrings of the sequences added so far."""
-
-    def __init__(self):
-        self.next: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-
-    def add(self, sequence: list[int]) -> None:
-        last = 0
-        for word in sequence:
-            last = self._extend(last, word)
-
-    def _extend(self, last: int, word: int) -> int:
-        following, link, length = self.next, self.link, self.length
-        known = following[last].get(word)
-        if known is not None and length[known] == length[last] + 1:
-            return known
-        if known is None:
-            state = len(following)
-            following.append({})
-            link.append(0)
-            length.append(length[last] + 1)
-            while last >= 0 and word not in following[last]:
-                following[last][word] = state
-                last = link[last]
-            if last < 0:
-                return state
-            known = following[last][word]
-            if length[known] == length[last] + 1:
-                link[state] = known
-                return state
-        else:
-            state = None
-        copy = len(following)
-        following.append(dict(following[known]))
-        link.append(link[known])
-        length.append(length[last] + 1)
-        link[known] = copy
-        while last >= 0 and following[last].get(word) == known:
-            following[last][word] = copy
-            last = link[last]
-        if state is None:
-            return copy
-        link[state] = copy
-        return state
-
-    def repeated(self, sequence: list[int], window: int) -> list[int]:
-        """Places where a match of at least ``window`` words with an added sequence ends."""
-        following, link, length = self.next, self.link, self.length
-        state, matched, ends = 0, 0, []
-        for place, word in enumerate(sequence, 1):
-            step = following[state].get(word)
-            while step is None and state:
-                state = link[state]
-                matched = length[state]
-                step = following[state].get(word)
-            if step is not None:
-                state = step
-                matched += 1
-                if matched >= window:
-                    ends.append(place)
-        return ends
-
-
 def spans(places: list[int], before: int, after: int) -> list[tuple[int, int]]:
     """Join the stretches from ``before`` words before to ``after`` words after ascending places."""
     joined: list[list[int]] = []

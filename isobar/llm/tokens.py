@@ -6,6 +6,7 @@ other.  Chunks repeat a lot, so a batch is split and dictionary-encoded first an
 the worker has not met lately go through the tokenizer.
 """
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -22,7 +23,7 @@ _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = iter(range(0x100, 0x200))
@@ -37,7 +38,7 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        letters = _byte_letters()
+        letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x21, 0x100)}
         # ids as the bytes of 32-bit integers, a quarter of the memory that lists take
         self.chunks: dict[str, bytes] = {}
@@ -85,3 +86,8 @@ class ChunkEncoder:
 def chunk_encoder(path: str) -> ChunkEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
     return ChunkEncoder(path)
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
