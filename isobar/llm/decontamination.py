@@ -12,6 +12,7 @@ documents that share a run with an item are tiled.
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import read_table
+from isobar.llm.frames import read_table, stored
 from isobar.llm.words import FOLDED_VALUES, find_words, prefix_sums, slice_hashes, text_slices, trimmed
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 SHARD_WORDS = 4_000_000
+PAIRS = 1_000_000
 
 SCHEMA = "array<struct<item_id:long,coverage:double,tiles:int>>"
 
@@ -49,8 +51,8 @@ def run_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndar
     return slice_hashes(prefix_sums(words), begins, begins + size), begins
 
 
-def tile(runs: list[Run], min_match: int) -> list[Run]:
-    """Choose non-overlapping tiles from common runs, the longest first.
+def tile(runs: list[Run], size: int, min_match: int) -> list[Run]:
+    """Choose non-overlapping tiles from common runs with an item of ``size`` words, the longest first.
 
     What a tile leaves of an overlapping run competes again with its new length.
     """
@@ -59,7 +61,7 @@ def tile(runs: list[Run], min_match: int) -> list[Run]:
     marked_doc: set[int] = set()
     marked_item: set[int] = set()
     tiles = []
-    while heap:
+    while heap and size - len(marked_item) >= min_match:
         length, i, j = heapq.heappop(heap)
         length = -length
         free = [i + k not in marked_doc and j + k not in marked_item for k in range(length)]
@@ -79,15 +81,25 @@ def tile(runs: list[Run], min_match: int) -> list[Run]:
     return tiles
 
 
+def neighbours(words: np.ndarray, first: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after runs of ``size`` words, 0 at the ends of a text."""
+    text_of = np.searchsorted(first, begins, side="right") - 1
+    padded = np.concatenate([words, np.zeros(size + 1, np.uint64)])
+    before = np.where(begins > first[text_of], padded[begins - 1], np.uint64(0))
+    return before, np.where(begins + size < first[text_of + 1], padded[begins + size], np.uint64(0))
+
+
 @dataclass
 class Benchmark:
-    """The runs of a bounded set of items, sorted by hash."""
+    """The runs of a bounded set of items, sorted by hash, with the words around each."""
 
     item_ids: list[int | None]
     sizes: np.ndarray
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
     min_match: int
     min_coverage: float
 
@@ -95,14 +107,32 @@ class Benchmark:
     def of(cls, item_ids: list[int | None], texts: list[str | None], min_match: int, min_coverage: float) -> "Benchmark":
         words, first = plain_words(pa.array(texts, pa.string()))
         hashes, begins = run_hashes(words, first, min_match)
-        items = np.searchsorted(first, begins, side="right") - 1
         order = np.argsort(hashes, kind="stable")
-        return cls(item_ids, np.diff(first), hashes[order], items[order], (begins - first[items])[order], min_match, min_coverage)
+        begins = begins[order]
+        items = np.searchsorted(first, begins, side="right") - 1
+        return cls(item_ids, np.diff(first), hashes[order], items, begins - first[items], *neighbours(words, first, begins, min_match), min_match, min_coverage)
 
     def __post_init__(self):
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.hashes & np.uint64((1 << 20) - 1)] = True
 
+    def ends(self, begins: np.ndarray, left: np.ndarray, counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where common runs begin and end, as (place in the texts, entry here) pairs.
+
+        Equal runs whose preceding words are equal too continue a longer run.  Pairs are
+        formed in blocks, since a repeated word pairs with itself at every place.
+        """
+        heads, tails = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
+        block = np.cumsum(counts) // PAIRS
+        for a, b in zip(edges := np.flatnonzero(np.diff(block, prepend=-1)), [*edges[1:], len(counts)]):
+            size = counts[a:b]
+            pair = np.repeat(left[a:b] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            place = np.repeat(np.arange(a, b), size)
+            for found, own, other in ((heads, before, self.before), (tails, after, self.after)):
+                edge = (own[place] != other[pair]) | (own[place] == 0)
+                found.append(np.stack([begins[place[edge]], pair[edge]]))
+        return np.concatenate(heads, axis=1), np.concatenate(tails, axis=1)
+
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items it covers, with their coverage."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -111,43 +141,39 @@ class Benchmark:
         maybe = np.flatnonzero(self.hint[hashes & np.uint64((1 << 20) - 1)])
         left = np.searchsorted(self.hashes, hashes[maybe], side="left")
         counts = np.searchsorted(self.hashes, hashes[maybe], side="right") - left
-        # every pair of equal runs, one in a text and one in an item
-        pair = np.repeat(left - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        begins = np.repeat(begins[maybe], counts)
-        text_of = np.searchsorted(first, begins, side="right") - 1
-        i, j, item = begins - first[text_of], self.places[pair], self.items[pair]
-        if not len(i):
+        begins, left, counts = (x[counts > 0] for x in (begins[maybe], left, counts))
+        if not len(begins):
             return found
-        # neighbours on the same diagonal of the same pair join into one longer run
-        order = np.lexsort((i, i - j, item, text_of))
-        text_of, item, i, j = text_of[order], item[order], i[order], j[order]
-        new = np.ones(len(i), dtype=bool)
-        new[1:] = (np.diff(text_of) != 0) | (np.diff(item) != 0) | (np.diff(i) != 1) | (np.diff(j) != 1)
-        heads = np.flatnonzero(new)
-        lengths = np.diff(np.append(heads, len(i))) + self.min_match - 1
-        text_of, item, i, j = text_of[heads], item[heads], i[heads], j[heads]
+        ends = self.ends(begins, left, counts, *neighbours(words, first, begins, self.min_match))
+        # along each diagonal of a text and an item, every head is followed by its tail
+        runs = []
+        for places, pair in ends:
+            text_of = np.searchsorted(first, places, side="right") - 1
+            i, j, item = places - first[text_of], self.places[pair], self.items[pair]
+            order = np.lexsort((i, i - j, item, text_of))
+            runs.append([x[order] for x in (text_of, item, i, j)])
+        (text_of, item, i, j), (*_, last, _) = runs
+        lengths = last - i + self.min_match
         edges = np.flatnonzero(np.append(True, (np.diff(text_of) != 0) | (np.diff(item) != 0)))
-        for a, b in zip(edges, [*edges[1:], len(heads)], strict=True):
+        for a, b in zip(edges, [*edges[1:], len(text_of)], strict=True):
             size = int(self.sizes[item[a]])
             if lengths[a:b].sum() < self.min_coverage * size:
                 continue  # the tiles cannot mark more than all runs together
-            tiles = tile(list(zip(lengths[a:b].tolist(), i[a:b].tolist(), j[a:b].tolist(), strict=True)), self.min_match)
+            tiles = tile(list(zip(lengths[a:b].tolist(), i[a:b].tolist(), j[a:b].tolist(), strict=True)), size, self.min_match)
             coverage = sum(length for length, _, _ in tiles) / size
             if coverage >= self.min_coverage:
                 found[text_of[a]].append({"item_id": self.item_ids[item[a]], "coverage": coverage, "tiles": len(tiles)})
         return found
 
 
-def benchmark_shards(items: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE, shard_words: int = SHARD_WORDS) -> list[Benchmark]:
-    """The items (item_id, text) in shards of about ``shard_words`` words, each small enough to send to every task."""
+def benchmark_shards(items: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE, shard_words: int = SHARD_WORDS) -> Iterator[Benchmark]:
+    """The items (item_id, text) in shards of about ``shard_words`` words, one at a time, each small enough to send to every task."""
     items = items.select("item_id", "text").where(F.length("text") > 0)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, -(-total // (6 * shard_words)))
-    result = []
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        result.append(Benchmark.of([row.item_id for row in rows], [row.text for row in rows], min_match, min_coverage))
-    return result
+        yield Benchmark.of([row.item_id for row in rows], [row.text for row in rows], min_match, min_coverage)
 
 
 def covered_items(text: Column | str, benchmark: Benchmark) -> Column:
@@ -173,14 +199,16 @@ def contaminated(documents: DataFrame, items: DataFrame, **settings) -> DataFram
     result = None
     for shard in benchmark_shards(items, **settings):
         found = documents.select("doc_id", F.explode(covered_items("text", shard)).alias("found")).select("doc_id", "found.*")
+        # written before the next shard is built, so that only one is in memory
+        found = stored(found, "contaminated")
         result = found if result is None else result.unionAll(found)
     return result
 
 
 def without_contaminated(documents: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The documents, all columns kept, that give no benchmark item away."""
-    for shard in benchmark_shards(items, **settings):
-        documents = documents.where(F.size(covered_items("text", shard)) == 0)
+    """The documents, all columns kept, that give no benchmark item away; each shard of items reads what the one before it left."""
+    for i, shard in enumerate(benchmark_shards(items, **settings)):
+        documents = (stored(documents, "clean") if i else documents).where(F.size(covered_items("text", shard)) == 0)
     return documents
 
 
