@@ -1,13 +1,13 @@
-"""Document fingerprints from a Merkle tree over sections, paragraphs and phrases.
+"""Document fingerprints: Merkle trees over sections, paragraphs and sentences.
 
 Every node's hash is made of its children's, so two texts are equal if their
 roots are, and where they differ the differing branches lead to the edit.
 Sections end at paragraphs that their own hash picks out, which keeps the other
 sections as they are when a paragraph is added or removed.
 
-The fingerprint of a text is its root and a fixed-size sample of its lowest
-branches, the pairs of neighbouring words.  The sample is that of the smallest
-hashes, so the samples of two texts tell how many branches they share.
+A fingerprint is the tree itself: the whole hash of the root, and the beginnings of the
+hashes of all other nodes.  The share of nodes that two trees have in common tells how alike
+their texts are.  Splitting drops no character, so only equal texts have equal roots.
 
 All of it is column expressions; no Python runs on the data.
 """
@@ -16,17 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 4
-SAMPLE = 64
 DIGITS = 8
 
 
 def paragraphs(text: Column) -> Column:
-    """The hashes of a text's paragraphs, in order; lines make paragraphs."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.sha2(p, 256))
+    """A text's paragraphs, in order, each an array of its sentences' hashes; lines make paragraphs."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    return F.transform(lines, lambda line: F.transform(F.split(line, "(?<=[.!?] )", -1), lambda sentence: F.sha2(sentence, 256)))
+
+
+def node(children: Column) -> Column:
+    """The hash of a node over the hashes of its children."""
+    return F.sha2(F.concat_ws(",", children), 256)
 
 
 def sections(paragraph_hashes: Column) -> Column:
-    """The paragraphs grouped by section: an array of arrays of hashes.
+    """The paragraphs' hashes grouped by section: an array of arrays.
 
     A paragraph whose hash starts with a digit below 4 of 16 ends its section, so
     a section has ``SECTION_PARAGRAPHS`` of them on average.
@@ -35,51 +40,56 @@ def sections(paragraph_hashes: Column) -> Column:
     return F.transform(F.split(F.regexp_replace(F.regexp_replace(joined, ";,", ";"), ";$", ""), ";"), lambda s: F.split(s, ","))
 
 
-def section_hash(section: Column) -> Column:
-    return F.sha2(F.concat_ws(",", section), 256)
-
-
-def root(tree: Column) -> Column:
-    """The hash of a whole tree of sections."""
-    return F.sha2(F.concat_ws(",", F.transform(tree, section_hash)), 256)
-
-
-def branches(text: Column) -> Column:
-    """A sample of the hashes of all neighbouring words, as hexadecimal text of fixed width."""
-    words = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    smallest = F.slice(F.array_sort(F.array_distinct(F.transform(pairs, lambda h: F.shiftrightunsigned(h, 64 - 4 * DIGITS)))), 1, SAMPLE)
-    return F.concat_ws("", F.transform(smallest, lambda h: F.lpad(F.lower(F.hex(h)), DIGITS, "0")))
+def fingerprint(text: Column) -> Column:
+    """The tree of a whole text: its levels from the root down, separated by points; a null text counts as empty."""
 
+    def levels(sentences: Column) -> Column:
+        lower = F.transform(sentences, node)
+        upper = F.transform(sections(lower), node)
+        short = [F.array_join(F.transform(hashes, lambda h: F.substring(h, 1, DIGITS)), "") for hashes in (upper, lower, F.flatten(sentences))]
+        return F.concat_ws(".", node(upper), *short)
 
-def fingerprint(text: Column) -> Column:
-    """The root hash and the sampled branches of the whole text; a null text counts as empty."""
-    return F.concat(root(sections(paragraphs(text))), F.lit("."), branches(text))
+    # a transform over one element, so that each level is computed once
+    return F.transform(F.array(paragraphs(text)), levels)[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How much two fingerprints' texts have in common, from 0 to 1.
+    """How much two fingerprints' texts have in common, from 0 to 1: the share of common nodes among those of both trees.
 
-    1 if the roots are equal; otherwise the share of common branches among the
-    smallest of both samples together.
+    Only equal texts have 1, since the root is a node too.
     """
-    samples = [F.array_distinct(F.regexp_extract_all(F.substring_index(x, ".", -1), F.lit(f"[0-9a-f]{{{DIGITS}}}"), F.lit(0))) for x in (a, b)]
-    both = F.slice(F.array_sort(F.array_union(*samples)), 1, SAMPLE)
-    common = F.size(F.array_intersect(both, F.array_intersect(*samples)))
-    return F.when(F.substring_index(a, ".", 1) == F.substring_index(b, ".", 1), 1.0).otherwise(common / F.greatest(F.size(both), F.lit(1)))
+    nodes = [F.array_distinct(F.regexp_extract_all(x, F.lit(f"[0-9a-f]{{{DIGITS}}}"), F.lit(0))) for x in (F.substring_index(a, ".", -3), F.substring_index(b, ".", -3))]
+    both = F.size(F.array_union(*nodes)) + 1
+    return F.when(F.substring_index(a, ".", 1) == F.substring_index(b, ".", 1), 1.0).otherwise(F.size(F.array_intersect(*nodes)) / both)
 
 
 def changed_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Locate edits: paragraphs of ``after`` (doc_id, text) that the same document in ``before`` lacks.
+    """Locate the edits between two states of documents (doc_id, text).
 
-    Only sections whose hash is new are opened.  The result has the doc_id, the
-    section's and the paragraph's place in it, from 0.
+    The result has a row for each paragraph that is ``added``, ``deleted`` or
+    ``moved``, with its place, from 0, among the paragraphs of the later text, or of the
+    earlier one if it was deleted.  A paragraph has moved if those that both texts
+    have stand in another order there.  Only documents whose roots differ are
+    opened.  Documents that only one state has are left out.
     """
 
-    def tree(documents: DataFrame, name: str) -> DataFrame:
-        return documents.select("doc_id", sections(paragraphs(F.col("text"))).alias(name))
+    def trees(documents: DataFrame, name: str) -> DataFrame:
+        return documents.select("doc_id", F.transform(paragraphs(F.col("text")), node).alias(name))
+
+    both = trees(after, "new").join(trees(before, "old"), "doc_id").where(node(F.col("new")) != node(F.col("old")))
+
+    def places(hashes: str, wanted) -> Column:
+        """The hashes that are ``wanted``, with their places."""
+        return F.filter(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))), lambda p: wanted(p["hash"]))
+
+    added = places("new", lambda h: ~F.array_contains("old", h))
+    deleted = places("old", lambda h: ~F.array_contains("new", h))
+    common = places("new", lambda h: F.array_contains("old", h))
+    kept = F.filter("old", lambda h: F.array_contains("new", h))
+    moved = F.filter(F.zip_with(common, kept, lambda p, h: F.struct(p["place"].alias("place"), (p["hash"] != h).alias("other"))), lambda p: p["other"])
+
+    def named(edit: str, found: Column) -> Column:
+        return F.transform(found, lambda p: F.struct(F.lit(edit).alias("edit"), p["place"].alias("paragraph")))
 
-    both = tree(after, "new").join(tree(before, "old"), "doc_id").where(root(F.col("new")) != root(F.col("old")))
-    opened = both.select("doc_id", F.flatten("old").alias("known"), F.transform("old", section_hash).alias("known_sections"), F.posexplode("new").alias("section", "hashes"))
-    opened = opened.where(~F.array_contains("known_sections", section_hash(F.col("hashes"))))
-    return opened.select("doc_id", "known", "section", F.posexplode("hashes").alias("paragraph", "hash")).where(~F.array_contains("known", F.col("hash"))).drop("known", "hash")
+    edits = F.concat(named("added", added), named("deleted", deleted), named("moved", moved))
+    return both.select("doc_id", F.explode(edits).alias("found")).select("doc_id", "found.*")
