@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
@@ -29,6 +29,7 @@ PERCENT = 90
 MAX_PARTS = 64
 GROWTH = 1.35
 BLOCK = 10_000
+BLOCK_SHINGLES = 10_000_000
 
 KEY = ["doc_id", "text_hash", "text_check"]
 BITS = 48
@@ -42,7 +43,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << BITS) - 1), first
 
 
-def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int, max_parts: int | None = MAX_PARTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of each whole set, hashes of its parts, and where each set's parts begin.
 
     Sets are filed by size class; one that may link with a larger set of the next
@@ -51,8 +52,8 @@ def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     more empty parts than that file these too.
 
     Large sets have many parts, of which linked sets share a third or more.  They
-    file the first ``MAX_PARTS`` that have two members or more: that linked sets agree in none of these
-    is less likely than one in a thousand million.
+    file the first ``max_parts`` that have two members or more: that linked sets agree in none of these
+    is less likely than one in a thousand million.  Without ``max_parts`` they file all.
     """
     counts = np.diff(first)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets + np.uint64(1)), dtype=np.uint64)])
@@ -66,7 +67,8 @@ def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         chosen = np.flatnonzero(reaches & (differ > 0))
         spare = 3 + differ[chosen] // 5
         parts = differ[chosen] + 1 + spare
-        filed = np.minimum(parts, MAX_PARTS)
+        limit = max_parts or parts.max(initial=1)
+        filed = np.minimum(parts, limit)
         owner, size, spare = (np.repeat(x, filed) for x in (chosen, parts, spare))
         part = np.arange(len(owner)) - np.repeat(np.cumsum(filed) - filed, filed)
         # sets are sorted, so a part is the slice that falls into one of equal ranges
@@ -77,7 +79,7 @@ def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         end = np.where(part + 1 == size, first[owner + 1], np.searchsorted(order, base + (part + 1).astype(np.uint64) * width))
         empty = begin == end
         many = np.bincount(owner, empty, minlength=len(counts))[owner] > spare
-        kept = np.where(size > MAX_PARTS, end - begin > 1, ~empty | many)
+        kept = np.where(size > limit, end - begin > 1, ~empty | many)
         place = mix(level[owner].astype(np.uint64) * np.uint64(1_000_003) + part.astype(np.uint64))
         hashes.append(mix((sums[end] - sums[begin]) + place)[kept])
         owners.append(owner[kept])
@@ -86,11 +88,11 @@ def part_hashes(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     return whole, np.concatenate(hashes)[order], np.searchsorted(owner[order], np.arange(len(counts) + 1))
 
 
-def set_batches(size: int, percent: int):
+def set_batches(size: int, percent: int, max_parts: int | None):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets, first = shingle_sets(batch.column("text"), size)
-            whole, parts, part_first = part_hashes(sets, first, percent)
+            whole, parts, part_first = part_hashes(sets, first, percent, max_parts)
             columns = [batch.column(name) for name in KEY]
             columns += [pa.array(np.diff(first)), pa.array(whole.view(np.int64))]
             columns.append(pa.ListArray.from_arrays(pa.array(part_first, pa.int32()), pa.array(parts.view(np.int64))))
@@ -197,7 +199,7 @@ def link_batches(size: int, percent: int):
     return search
 
 
-def similar_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def similar_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, max_parts: int | None = MAX_PARTS) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose word shingles overlap by at least ``percent``.
 
     The overlap is that of sets: shared shingles over all shingles of both.
@@ -206,17 +208,19 @@ def similar_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int
     has a row per document with its id, the size of its set and
     ``component_id``, the smallest id that it reaches over links.  Null texts
     and texts without words link with nothing.  Rows that share an id are
-    told apart by their text.
+    told apart by their text.  ``max_parts`` None finds the links of large sets
+    with certainty, for three times as much to shuffle; see :func:`part_hashes`.
     """
     texts = documents.select("doc_id", "text").withColumns({"text_hash": F.xxhash64("text"), "text_check": F.hash("text")})
-    sets = stored(texts.mapInArrow(set_batches(shingle, percent), "doc_id long, text_hash long, text_check int, n_shingles long, node long, parts array<long>"), "shingles")
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*KEY))).alias("first"), F.min("doc_id").alias("first_id"))
+    sets = stored(texts.mapInArrow(set_batches(shingle, percent, max_parts), "doc_id long, text_hash long, text_check int, n_shingles long, node long, parts array<long>"), "shingles")
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("size"), F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*KEY))).alias("first"), F.min("doc_id").alias("first_id"))
     filed = nodes.select("node", "first.*").join(sets.where(F.size("parts") > 0).select(*KEY, "node", "parts").dropDuplicates(KEY), [*KEY, "node"])
     parts = filed.select(F.explode("parts").alias("part"), "node")
-    hubs = parts.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("part")).alias("b")).where("a > b")
-    groups = stored(connected_components(hubs), "groups")
+    least = parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last")
+    hubs = parts.join(least, "part").select(F.col("node").alias("a"), "b").where("a > b")
+    groups = stored(connected_components(hubs).join(nodes.select("node", "size"), "node"), "groups")
     # a large group is cut into blocks, and each pair of blocks is searched by itself
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
     members = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_CACHED = 400_000
+MAX_CACHED_CHARS = 64
 
 #: Latin letters that lower-casing and normalisation treat one by one, and ASCII.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -47,7 +48,9 @@ class ChunkEncoder:
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = array("i", [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]).tobytes()
+            ids = array("i", [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]).tobytes()
+            if len(part) <= MAX_CACHED_CHARS:
+                self.parts[part] = ids
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
@@ -68,7 +71,9 @@ class ChunkEncoder:
         for chunk in chunk_of.dictionary.to_pylist():
             found = known.get(chunk)
             if found is None:
-                found = known[chunk] = self._chunk(chunk)
+                found = self._chunk(chunk)
+                if len(chunk) <= MAX_CACHED_CHARS:
+                    known[chunk] = found
             ids.append(found)
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         begins = np.cumsum(sizes) - sizes

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_BYTES = 2 << 20
+MAX_ROWS = 1 << 15
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 MASK = (1 << 64) - 1
@@ -139,11 +140,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = MAX_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``max_bytes`` of text each, or a single longer row."""
+    """Ranges of at most ``MAX_ROWS`` rows that hold about ``max_bytes`` of text each, or a single longer row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     begin, filled = 0, 0
     while begin < len(sizes):
-        end = max(begin + 1, int(np.searchsorted(sizes, filled + max_bytes, side="right")))
+        end = min(begin + MAX_ROWS, max(begin + 1, int(np.searchsorted(sizes, filled + max_bytes, side="right"))))
         yield begin, end
         begin, filled = end, sizes[end - 1]
 
