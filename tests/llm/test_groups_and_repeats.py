@@ -3,12 +3,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from isobar.llm import repeats
+from isobar.llm.automaton import SuffixAutomaton
 from isobar.llm.components import connected_components
-from isobar.llm.repeats import SuffixAutomaton, without_repeats
+from isobar.llm.repeats import without_repeats
 from isobar.llm.similar import similar_documents
 
 SCHEMA = "doc_id long, text string, spans string"
@@ -87,6 +92,28 @@ def test_repeats_equal_brute_force(spark, rows):
     assert [r.n_removed for r in result if r.doc_id is None] == [0]
 
 
+def shared_passage_parts(documents, order):
+    """Parts of many documents that share one passage, each with words of its own around it."""
+    passage = np.arange(60)
+    for first in range(0, documents, 1000):
+        ids = [i for i in range(documents)[::order]][first : first + 1000]
+        words = [np.concatenate([1000 + 100 * i + np.arange(38), passage, 1050 + 100 * i + np.arange(38)]).astype(np.int32) for i in ids]
+        columns = [pa.array([1] * len(ids)), pa.array(ids), pa.array(ids), pa.array(ids, pa.int32()), pa.array([0] * len(ids), pa.int32()), pa.array(words, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays(columns, ["shard", *repeats.KEY, "start", "words"])
+
+
+def test_memory_does_not_grow_with_the_documents_that_share_a_passage():
+    peaks = []
+    for documents in (2000, 8000):
+        marked = pa.Table.from_batches(repeats.later_batches(50)(shared_passage_parts(documents, -1))).sort_by("doc_id")
+        tracemalloc.start()
+        found = sum(len(batch) for batch in repeats.repeat_batches(50)(iter(marked.to_batches(1000))))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found == documents - 1
+    assert peaks[1] < peaks[0] + 5_000_000
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_documents(empty).count() == without_repeats(empty).count() == 0

@@ -1,13 +1,17 @@
 """The other text operators: exact round trips, planted cases, held-out accuracy and odd rows."""
 
+import hashlib
 import os
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from isobar.llm import chat, decontamination, fingerprint, html, language, packing, scoring, toxicity
+from isobar.llm import chat, decontamination, fingerprint, html, language, neighbours, packing, scoring, toxicity
 
 SCHEMA = "doc_id long, text string, found string"
 
@@ -73,6 +77,27 @@ def test_html_keeps_title_and_lead_beside_the_body(spark, outer):
     assert found == {i: f"Title {i}\nLead\n{body}\nEnd" for i in range(3)}
 
 
+LAYOUTS = [
+    "<form action=x><nav>menu</nav>{0}</form>",
+    "<div class='container right-sidebar'>{0}<div class=sidebar>side</div></div>",
+    "<div class=site-header>site</div>{0}<div id=comments><article class=comment>" + "nice " * 200 + "</article></div>",
+    "<div class=modal-page><div class=ad>buy</div><article>{0}</article></div>",
+]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_html_keeps_articles_whatever_surrounds_them(layout):
+    article = "<div class=post><div class='article-header'><h1>Title</h1></div><p>" + "word " * 99 + "</p></div>"
+    page = html.Page(f"<body>{layout.format(article)}<footer>end</footer></body>")
+    assert page.main_text(page.vote()) == "Title\n" + " ".join(["word"] * 99)
+
+
+def test_html_reads_broken_pages_in_linear_time():
+    for broken in ("<div>x", "<table><p><td><div class=a>x<li>"):
+        page = html.Page(broken * 100_000)
+        assert page.main_text(page.vote()).count("x") == 100_000
+
+
 def test_reordered_benchmark_item_is_found(spark):
     parts = ["alpha beta gamma delta epsilon", "one two three four five six", "red green blue white black"]
     items = spark.createDataFrame([(1, ". ".join(parts)), (2, None), (None, "")], "item_id long, text string")
@@ -138,14 +163,101 @@ def test_every_word_has_its_own_probability(spark):
     assert abs(sum(np.exp(r.log_probability) for r in found.values()) - 1) < 0.03
 
 
-def test_fingerprints_tell_and_locate_edits(spark):
-    text = "\n".join(f"line {i} has its own words {i * i}" for i in range(30))
-    old = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x")], SCHEMA)
-    new = spark.createDataFrame([(1, text.replace("line 7 ", "row 7 "), "x"), (2, "", "x"), (3, "", "x")], SCHEMA)
-    a, b = (d.select("doc_id", fingerprint.fingerprint(F.col("text")).alias(n)) for d, n in ((old, "a"), (new, "b")))
-    like = {r.doc_id: r.near for r in a.join(b, "doc_id").select("doc_id", fingerprint.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
-    assert 0.5 < like[1] < 1 and like[2] == like[3] == 1
-    assert [r.doc_id for r in fingerprint.changed_paragraphs(old, new).collect()] == [1]
+def sha(*parts):
+    return hashlib.sha256(",".join(parts).encode()).hexdigest()
+
+
+def tree_of(text):
+    """A text's root and the beginnings of its other nodes' hashes, level by level."""
+    leaves = [[sha(s) for s in re.split("(?<=[.!?] )", line)] for line in (text or "").split("\n")]
+    lower, upper, section = [sha(*sentences) for sentences in leaves], [], []
+    for h in lower:
+        section.append(h)
+        if h[0] < "4":
+            upper.append(sha(*section))
+            section = []
+    upper += [sha(*section)] if section else []
+    return sha(*upper), [[h[:8] for h in level] for level in (upper, lower, sum(leaves, []))]
+
+
+def test_fingerprints_equal_plain_python(spark):
+    line = "Line {0} has words. Its own {1}! And  more? "
+    texts = [None, "", "\n", "word", "a.  b", "a. b", "a.b", *("\n".join(line.format(i, i * k) for i in range(40)) for k in (1, 1, 2)), "x. " * 20_000]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).select("doc_id", fingerprint.fingerprint(F.col("text")).alias("print"))
+    found = {r.doc_id: r.print for r in rows.collect()}
+    trees = [tree_of(t) for t in texts]
+    assert found == {i: ".".join([root, *("".join(level) for level in levels)]) for i, (root, levels) in enumerate(trees)}
+    other = rows.select(F.col("doc_id").alias("b"), F.col("print").alias("other"))
+    near = {(r.doc_id, r.b): r.near for r in rows.join(other, F.col("doc_id") < F.col("b")).select("doc_id", "b", fingerprint.likeness(F.col("print"), F.col("other")).alias("near")).collect()}
+    for (i, j), value in near.items():
+        a, b = (set(sum(levels, [])) for _, levels in (trees[i], trees[j]))
+        assert value == (1.0 if (texts[i] or "") == (texts[j] or "") else len(a & b) / (len(a | b) + 1))
+        assert (value == 1) == ((texts[i] or "") == (texts[j] or ""))
+    assert 0.2 < near[8, 9] < 1
+
+
+def test_edits_are_located(spark):
+    old = [(1, "a\nb\nc\nd", "x"), (2, None, "x"), (3, "same", "x"), (4, "one\ntwo\nthree", "x")]
+    new = [(1, "a\nc\nnew\nd", "x"), (2, "", "x"), (3, "same", "x"), (4, "two\none\nthree", "x")]
+    found = fingerprint.changed_paragraphs(spark.createDataFrame(old, SCHEMA), spark.createDataFrame(new, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(1, "added", 2), (1, "deleted", 1), (4, "moved", 0), (4, "moved", 1)]
+
+
+def test_every_document_meets_the_next(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(i), f"text {i}", "x") for i in rng.permutation(5000) ** 2] + [(7, "b", "x"), (7, "a", "x"), (None, None, "x")]
+    found = neighbours.with_next(spark.createDataFrame(rows, SCHEMA).select("doc_id", "text"), size=F.length("text"))
+    order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] or ""))
+    expected = {(a[0], a[1], b[1]) for a, b in zip(order, order[1:] + order[:1])}
+    assert {(r.doc_id, r.text, r.next.text) for r in found.collect()} == expected
+    assert neighbours.with_next(spark.createDataFrame([], SCHEMA).select("doc_id", "text")).count() == 0
+
+
+def tiles(a, b, least):
+    """Greedy string tiling by comparing everything with everything."""
+    free_a, free_b, marked = [True] * len(a), [True] * len(b), 0
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                k = 0
+                while i + k < len(a) and j + k < len(b) and a[i + k] == b[j + k] and free_a[i + k] and free_b[j + k]:
+                    k += 1
+                if k > best[0]:
+                    best = (k, i, j)
+        length, i, j = best
+        if length < least:
+            return marked
+        free_a[i : i + length] = free_b[j : j + length] = [False] * length
+        marked += length
+
+
+def test_tiling_equals_brute_force():
+    rng = np.random.default_rng(9)
+    for words in (2, 3, 12):
+        items = [[f"w{w}" for w in rng.integers(0, words, rng.integers(4, 25))] for _ in range(6)]
+        texts = [[f"w{w}" for w in rng.integers(0, words, rng.integers(0, 40))] for _ in range(40)] + [items[2][::-1] + items[1]]
+        benchmark = decontamination.Benchmark.of(list(range(6)), [" ".join(i) for i in items], 4, 0.5)
+        found = benchmark.matches(pa.array([" ".join(t) for t in texts]))
+        for text, matches in zip(texts, found, strict=True):
+            coverage = {k: tiles(text, item, 4) / len(item) for k, item in enumerate(items)}
+            assert {m["item_id"]: m["coverage"] for m in matches} == {k: c for k, c in coverage.items() if c >= 0.5}
+
+
+def test_repeated_words_need_little_memory():
+    benchmark = decontamination.Benchmark.of([1], ["0 " * 100], 4, 0.5)
+    tracemalloc.start()
+    assert [m["coverage"] for m in benchmark.matches(pa.array(["0 " * 160_000]))[0]] == [1.0]
+    assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    tracemalloc.stop()
+
+
+def test_shards_of_items_find_the_same(spark):
+    items = spark.createDataFrame([(i, f"the {i} quick brown fox {i * i} jumps over {i}") for i in range(40)], "item_id long, text string")
+    documents = spark.createDataFrame([(i, f"so the {i} quick brown fox {i * i} jumps over {i} again", "x") for i in range(0, 80, 2)], SCHEMA)
+    expected = sorted(map(tuple, decontamination.contaminated(documents, items).collect()))
+    assert len(expected) == 20 and sorted(map(tuple, decontamination.contaminated(documents, items, shard_words=60).collect())) == expected
+    assert decontamination.without_contaminated(documents, items, shard_words=60).count() == 20
 
 
 def test_tokenizer_folder_is_named():
