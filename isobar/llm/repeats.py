@@ -10,8 +10,11 @@ first document that holds them.
 A shard reads its parts in the order of document ids.  Streaming a part through
 the suffix automaton of what came before gives, at each word, the length of the
 longest match that ends there; where it reaches the window, the window is a
-repeat.  Only text that was new is then added to the automaton, so a shard of
-thousands of near copies keeps one of them and the others' differences.
+repeat.  Only windows that are new, but come again in a later document, are then
+added to the automaton.  So it holds each repeated passage once, and nothing of
+the text around a passage that thousands of documents share.  A pass in the
+opposite order finds out what comes again, with a filter of fixed size that may
+keep a window too many, but never misses one.
 """
 
 import hashlib
@@ -25,12 +28,14 @@ from pyspark.sql.types import StructType
 
 from isobar.llm.automaton import SuffixAutomaton
 from isobar.llm.frames import read_table, stored
-from isobar.llm.words import find_words, prefix_sums, slice_hashes, small_batches
+from isobar.llm.words import find_words, mix, prefix_sums, slice_hashes, small_batches
 
 WINDOW = 50
 ANCHOR = 12
+FILTER_BITS = 26
 
 KEY = ["doc_id", "text_hash", "text_check"]
+PARTS = "shard long, doc_id long, text_hash long, text_check int, start int, words array<int>"
 
 
 def sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -83,6 +88,8 @@ def part_batches(window: int, size: int):
             rows = []
             keys = zip(*(batch.column(name).to_pylist() for name in KEY), strict=True)
             for i, (key, shared) in enumerate(zip(keys, batch.column("shared").to_pylist(), strict=True)):
+                if not shared:
+                    continue
                 begin, end = words.first[i], words.first[i + 1]
                 open_parts: dict[int, list[int]] = {}
                 for anchor in sorted(shared, key=lambda a: a["place"]):
@@ -114,41 +121,90 @@ def spans(places: list[int], before: int, after: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in joined]
 
 
+class Seen:
+    """Remembers 64-bit hashes in a fixed number of bits: it may take a new one for known, but never a known one for new."""
+
+    def __init__(self):
+        self.bits = np.zeros(1 << FILTER_BITS, dtype=bool)
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        return self.bits[hashes >> np.uint64(64 - FILTER_BITS)] & self.bits[hashes & np.uint64((1 << FILTER_BITS) - 1)]
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.bits[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        self.bits[hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
+
+
+def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[tuple]]]:
+    """Parts sorted by shard and document, those of a document together."""
+    owner, parts = None, []
+    for batch in batches:
+        columns = [batch.column(name).to_pylist() for name in ("shard", *KEY, "start", "comes_again") if name in batch.schema.names]
+        words = batch.column("words")
+        for i, (shard, *part) in enumerate(zip(*columns, strict=True)):
+            if owner != (shard, part[0]):
+                if parts:
+                    yield *owner, parts
+                owner, parts = (shard, part[0]), []
+            parts.append((*part, words[i].values.to_numpy()))
+    if parts:
+        yield *owner, parts
+
+
+def later_batches(window: int):
+    """Reads each shard's parts from the last document to the first; adds which of their windows come again in a later one."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, rows = Seen(), []
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.binary()]
+
+        def batch() -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", *KEY, "start", "words", "comes_again"])
+
+        for shard, _, parts in by_document(batches):
+            own = []
+            for *key, start, words in parts:
+                begins = np.arange(max(0, len(words) - window + 1))
+                sums = prefix_sums(mix(words.view(np.uint32).astype(np.uint64) + np.uint64(1)))
+                own.append(mix(slice_hashes(sums, begins, begins + window) ^ np.uint64(shard & (2**64 - 1))))
+                rows.append((shard, *key, start, words, np.packbits(seen.known(own[-1])).tobytes()))
+            seen.add(np.concatenate(own))
+            if len(rows) > 10_000:
+                yield batch()
+                rows.clear()
+        yield batch()
+
+    return search
+
+
 def repeat_batches(window: int):
-    """Reads parts sorted by shard and document; gives the repeated stretches of each document."""
+    """Reads each shard's parts from the first document to the last; gives the stretches that repeat an earlier one."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, automaton, key, parts = None, SuffixAutomaton(), None, []
+        current, automaton = None, SuffixAutomaton()
         rows: list[tuple] = []
 
-        def finish() -> None:
-            found = [automaton.repeated(words, window) for _, _, words in parts]
-            for (row_key, start, words), ends in zip(parts, found, strict=True):
-                rows.extend((*row_key, start + a, start + b) for a, b in spans(ends, window, 0))
-                known = set(ends)
-                fresh = [end for end in range(window, len(words) + 1) if end not in known]
-                for a, b in spans(fresh, window, 0):
-                    automaton.add(words[a:b])
-
         def batch() -> pa.RecordBatch:
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, types, strict=True)]
             return pa.RecordBatch.from_arrays(columns, [*KEY, "start", "end"])
 
-        for incoming in batches:
-            columns = [incoming.column(name).to_pylist() for name in ("shard", *KEY, "start")]
-            words = incoming.column("words")
-            for i, (new_shard, doc_id, text_hash, text_check, start) in enumerate(zip(*columns, strict=True)):
-                if new_shard != shard or doc_id != key:
-                    finish()
-                    parts, key = [], doc_id
-                if new_shard != shard:
-                    shard, automaton = new_shard, SuffixAutomaton()
-                parts.append(((doc_id, text_hash, text_check), start, words[i].as_py()))
+        for shard, _, parts in by_document(batches):
+            if shard != current:
+                current, automaton = shard, SuffixAutomaton()
+            new = []
+            for *key, start, comes_again, words in parts:
+                words = words.tolist()
+                ends = automaton.repeated(words, window)
+                rows.extend((*key, start + a, start + b) for a, b in spans(ends, window, 0))
+                again = np.flatnonzero(np.unpackbits(np.frombuffer(comes_again, np.uint8))) + window
+                new += [words[a:b] for a, b in spans(np.setdiff1d(again, ends).tolist(), window, 0)]
+            for passage in new:
+                automaton.add(passage)
             if len(rows) > 10_000:
                 yield batch()
                 rows.clear()
-        finish()
         yield batch()
 
     return search
@@ -159,17 +215,17 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"text_hash": F.xxhash64("text"), "text_check": F.hash("text")})
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+def repeated_spans(texts: DataFrame, dealt: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Which words of each document repeat an earlier one.
 
-    ``texts`` is the result of :func:`keyed`.  The result has the document's
+    ``texts`` is the result of :func:`keyed`, and ``dealt`` the same, shuffled by its key.  The result has the document's
     key and ``spans``, an array of start and end words; documents without
     repeats are absent.  Earlier means a smaller doc_id; rows without an id
     take no part.  Of exact copies only the first meets other documents, and
     the others repeat it as a whole: their one span ends at the largest int.
     """
-    texts = texts.select(*KEY, "text").where(F.col("doc_id").isNotNull() & (F.length("text") >= 2 * window - 1))
-    held = stored(texts.mapInArrow(anchor_batches(window, anchor), "doc_id long, text_hash long, text_check int, runs array<long>, places array<int>"), "anchors")
+    long_enough = texts.select(*KEY, "text").where(F.col("doc_id").isNotNull() & (F.length("text") >= 2 * window - 1))
+    held = stored(long_enough.mapInArrow(anchor_batches(window, anchor), "doc_id long, text_hash long, text_check int, runs array<long>, places array<int>"), "anchors")
     held = held.where(F.size("runs") > 0)
     first = held.groupBy("text_hash", "text_check").agg(F.min("doc_id").alias("first_id"))
     classes = held.join(first, ["text_hash", "text_check"])
@@ -178,13 +234,12 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     places = places.select(*KEY, "anchor.runs", "anchor.places")
     shards = places.groupBy("runs").agg(F.min("doc_id").alias("shard"), F.max("doc_id").alias("last")).where("shard < last").drop("last")
     shared = places.join(shards, "runs").groupBy(*KEY).agg(F.collect_list(F.struct(F.col("places").alias("place"), "shard")).alias("shared"))
-    parts = texts.join(shared, KEY).mapInArrow(
-        part_batches(window, anchor), "shard long, doc_id long, text_hash long, text_check int, start int, words array<int>"
-    )
-    ordered = parts.repartition("shard").sortWithinPartitions("shard", *KEY, "start")
-    repeats = ordered.mapInArrow(repeat_batches(window), "doc_id long, text_hash long, text_check int, start int, end int")
-    found = repeats.unionAll(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return stored(found, "repeats")
+    # a left join without a filter, so that the texts shuffled here serve the caller's join too
+    parts = dealt.join(shared, KEY, "left").mapInArrow(part_batches(window, anchor), PARTS)
+    descending = parts.repartition("shard").sortWithinPartitions("shard", F.desc("doc_id"))
+    marked = descending.mapInArrow(later_batches(window), f"{PARTS}, comes_again binary")
+    repeats = marked.sortWithinPartitions("shard", *KEY, "start").mapInArrow(repeat_batches(window), "doc_id long, text_hash long, text_check int, start int, end int")
+    return repeats.unionAll(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +275,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = AN
     """
     other = [c for c in documents.columns if c not in ("doc_id", "text")]
     texts = keyed(documents.select("doc_id", "text", *([F.struct(*other).alias("other")] if other else [])))
-    found = repeated_spans(texts, window, anchor)
-    joined = texts.join(found, KEY, "left")
+    dealt = texts.repartition(*KEY)
+    joined = dealt.join(repeated_spans(texts, dealt, window, anchor), KEY, "left")
     schema = StructType(joined.schema.fields[:]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
     return joined.mapInArrow(keep_words, schema).drop("spans", "text_hash", "text_check")
 
