@@ -32,39 +32,42 @@ from isobar.llm.words import Words, find_words, small_batches, text_slices
 SIDE = 2
 WIDTH = 16
 ROUNDS = 1
-RATE = 2.0
-STEP = 2048
+RATE = 8.0
+STEP = 8192
 BLOCK = 16384
+PART = 1024
 
 
 def descend(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
     """Move a softmax layer towards ``targets``; returns the step for ``hidden``."""
-    error = np.exp(logits(layer, hidden))
-    error /= -error.sum(axis=1, keepdims=True)
-    error[np.arange(len(targets)), targets] += 1
-    error *= rate
-    inner = error @ layer[:-1].T
-    layer[:-1] += hidden.T @ error
-    layer[-1] += error.sum(axis=0)
+    error = exponentials(layer, hidden)[0]
+    error *= (-rate / error.sum(axis=1))[:, None]
+    error[np.arange(len(targets)), targets] += rate
+    inner = error @ layer.T
+    layer += hidden.T @ error
     return inner
 
 
-def logits(layer: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    result = hidden @ layer[:-1] + layer[-1]
-    result -= result.max(axis=1, keepdims=True)
-    return result
+def exponentials(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of a layer's outputs, scaled so that the largest is 1, and the outputs of ``targets`` before that."""
+    result = hidden @ layer
+    result -= result.max(axis=1)[:, None]
+    chosen = result[np.arange(len(result)), targets]
+    return np.exp(result, out=result), chosen
 
 
 def log_softmax(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    found = logits(layer, hidden)
-    return found[np.arange(len(targets)), targets] - np.log(np.exp(found).sum(axis=1))
+    found, chosen = exponentials(layer, hidden, targets)
+    return chosen - np.log(found.sum(axis=1))
 
 
 def by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs, with its places."""
     order = np.argsort(groups, kind="stable")
-    names, first = np.unique(groups[order], return_index=True)
-    yield from zip(names.tolist(), np.split(order, first[1:]), strict=True) if len(names) else ()
+    ends = np.cumsum(np.bincount(groups)).tolist()
+    for group, (a, b) in enumerate(zip([0, *ends], ends)):
+        if a < b:
+            yield group, order[a:b]
 
 
 @dataclass
@@ -122,7 +125,7 @@ class Network:
         side = len(self.mixing) // self.embedding.shape[1] // 2
         tokens = self.tokens(words.hashes)
         text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        around = np.full((len(tokens), 2 * side), len(self.uses))
+        around = np.full((len(tokens), 2 * side), len(self.uses), np.int32)
         for i, shift in enumerate([s for s in range(-side, side + 1) if s]):
             a, b = (slice(-shift, None), slice(None, shift)) if shift < 0 else (slice(None, -shift), slice(shift, None))
             same = text_of[a] == text_of[b]
@@ -130,15 +133,18 @@ class Network:
         return tokens, around, text_of
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' vectors, joined, and what the layers read: their mixture and a constant 1."""
         inputs = self.embedding[around].reshape(len(around), -1)
-        return inputs, np.tanh(inputs @ self.mixing)
+        hidden = np.ones((len(around), self.mixing.shape[1] + 1), np.float32)
+        np.tanh(inputs @ self.mixing, out=hidden[:, :-1])
+        return inputs, hidden
 
     def log_probabilities(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         result = np.zeros(len(tokens))
         for i in range(0, len(tokens), BLOCK):
             hidden = self.forward(around[i : i + BLOCK])[1]
             groups, members = np.divmod(tokens[i : i + BLOCK], len(self.members))
-            found = log_softmax(self.groups, hidden, groups)
+            found = np.concatenate([log_softmax(self.groups, hidden[a : a + PART], groups[a : a + PART]) for a in range(0, len(hidden), PART)])
             for group, places in by_group(groups):
                 found[places] += log_softmax(self.members[group], hidden[places], members[places])
             result[i : i + BLOCK] = found
@@ -149,15 +155,18 @@ class Network:
         inputs, hidden = self.forward(around)
         groups, members = np.divmod(tokens, len(self.members))
         rate /= len(tokens)
-        inner = descend(self.groups, hidden, groups, rate)
+        # in parts that stay in the processor's cache
+        inner = np.concatenate([descend(self.groups, hidden[a : a + PART], groups[a : a + PART], rate) for a in range(0, len(hidden), PART)])
         for group, places in by_group(groups):
             inner[places] += descend(self.members[group], hidden[places], members[places], rate)
         inner *= 1 - hidden**2
+        inner = inner[:, :-1]
         outer = (inner @ self.mixing.T).reshape(-1, self.embedding.shape[1])
         self.mixing += inputs.T @ inner
-        order = np.argsort(around.ravel(), kind="stable")
-        names, first = np.unique(around.ravel()[order], return_index=True)
-        self.embedding[names] += np.add.reduceat(outer[order], first, axis=0)
+        order = np.argsort(around, axis=None, kind="stable")
+        names = around.ravel()[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        self.embedding[names[first]] += np.add.reduceat(outer[order], first, axis=0)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
