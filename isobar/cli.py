@@ -6,7 +6,8 @@
 (or ``python -m isobar.cli ...`` against a local master).  The session
 comes from the environment; jobs keep their own outputs under the shared
 checkpoint folder, and the returned table is written to the given path.
-Streaming jobs read a landing folder instead of a table folder and run from
+``weather_reports_from_files`` keeps all its outputs under ``--outputs`` and, with
+``--stations``, reads weather CSV files directly.  Streaming jobs read a landing folder instead of a table folder and run from
 :mod:`isobar.streaming.jobs`.
 """
 
@@ -14,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from isobar.plans import climate, clean, incremental, ingest, models, monthly, reports
+from isobar.plans import analysis, climate, clean, files, incremental, ingest, models, monthly, reports
 
 JOBS = {
     "clean_weather_table": clean.clean_weather_table,
@@ -43,7 +44,18 @@ JOBS = {
     "clean_table_upsert": incremental.clean_table_upsert,
     "incremental_monthly_refresh": incremental.incremental_monthly_refresh,
     "observation_dedup": reports.observation_dedup_job,
+    "clean_weather_table_as_listed": clean.clean_weather_table_as_listed,
+    "weather_reports_from_files": files.weather_reports_from_files,
 }
+JOBS.update(
+    {
+        name: getattr(analysis, name)
+        for name in (
+            "station_neighbour_check station_break_points monthly_climate_grid regional_storm_events monthly_restatement_report "
+            "district_drought_index district_temperature_trend temperature_quantiles_for_any_period may_low_evapotranspiration_conditions"
+        ).split()
+    }
+)
 JOBS.update(
     {
         name: getattr(reports, name)
@@ -73,11 +85,20 @@ def main(argv=None) -> None:
     parser.add_argument("source_dir", help="folder holding observations/locations/feed_lines/scenarios .parquet")
     parser.add_argument("out", help="where to write the result")
     parser.add_argument("--state", help=f"folder kept between runs, for {', '.join(sorted(KEEPING_STATE))}")
+    parser.add_argument("--outputs", help="folder for all outputs of weather_reports_from_files")
+    parser.add_argument("--stations", help="station list CSV; weather_reports_from_files then reads source_dir as weather CSV files")
     args = parser.parse_args(argv)
     if args.state and args.job not in KEEPING_STATE:
         parser.error(f"{args.job} keeps no state between runs")
+    if (args.outputs or args.stations) and args.job != "weather_reports_from_files":
+        parser.error(f"{args.job} takes no --outputs or --stations")
+    if args.stations and not args.outputs:
+        parser.error("--stations needs --outputs")
     spark = SparkSession.builder.appName(f"isobar-{args.job}").getOrCreate()
-    options = {"state": args.state} if args.state else {}
+    if args.stations:
+        files.run_reports_from_csv(spark, args.source_dir, args.stations, args.outputs).write.mode("overwrite").parquet(args.out)
+        return
+    options = {name: value for name, value in (("state", args.state), ("out", args.outputs)) if value}
     JOBS[args.job](spark, args.source_dir, **options).write.mode("overwrite").parquet(args.out)
 
 

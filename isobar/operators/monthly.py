@@ -60,16 +60,6 @@ def filter_month(df: DataFrame, month: int = 5, col: str = "month") -> DataFrame
     return df.where(F.col(col) == month)
 
 
-def district_monthly_totals(readings: DataFrame) -> DataFrame:
-    """Per district, year and month: reading count, plain sum of hours and
-    the unrounded mean temperature."""
-    return readings.groupBy("district", "year", "month").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("precipitation_hours").alias("total_precipitation_hours"),
-        F.avg("temperature_mean").alias("mean_temperature"),
-    )
-
-
 def monthly_sum_parts(readings: DataFrame, keys=("district", "year", "month")) -> DataFrame:
     """Per key, the additive parts of the hour total and the temperature
     mean (see :func:`isobar.functions.numbers.exact_sum_parts`)."""

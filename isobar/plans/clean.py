@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.dates import add_calendar_parts, parse_date
 from isobar.operators.locations import attach_locations
-from isobar.schemas import CLEAN_COLUMNS, WEATHER_COLUMNS
+from isobar.schemas import CALENDAR_COLUMNS, CLEAN_COLUMNS, LOCATION_COLUMNS, WEATHER_COLUMNS
 from isobar.session import run_dir
 from isobar.sinks import write_parquet
 from isobar.sources.tables import read_locations, read_observations
@@ -38,6 +38,29 @@ def clean_weather_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def clean_rows_as_listed(observations: DataFrame, locations: DataFrame) -> DataFrame:
+    """The clean rows, each under the station listing valid on its day, so a rename changes no older reading.
+
+    The valid listing is the latest of that day or before; readings without one,
+    or without a date, have null attributes.  A station's few listings are gathered in
+    an array first, so every reading stays one row and a busy station's can be split.
+    """
+    listing = F.struct("listed_at", *LOCATION_COLUMNS)
+    listings = locations.groupBy("location_id").agg(F.array_sort(F.collect_set(listing)).alias("listings"))
+    weather = add_calendar_parts(observations.select(*WEATHER_COLUMNS).withColumn("date", parse_date("date")))
+    valid = F.filter("listings", lambda row: F.to_date(row["listed_at"]) <= F.col("date"))
+    found = weather.join(listings, "location_id", "left").withColumn("listing", F.try_element_at(valid, F.lit(-1)))
+    attributes = [F.col(f"listing.{name}").alias(name) for name in (*LOCATION_COLUMNS, "listed_at")]
+    return found.select(*WEATHER_COLUMNS, *CALENDAR_COLUMNS, *attributes)
+
+
+def clean_weather_table_as_listed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the clean table with the listings of their time; returns the written table."""
+    out = run_dir(spark, "clean_weather_table_as_listed")
+    write_parquet(clean_rows_as_listed(read_observations(spark, source_dir), read_locations(spark, source_dir)), out)
+    return spark.read.parquet(out)
+
+
 def clean_partition_sizes(clean: DataFrame) -> DataFrame:
     """Rows per ``(year, month)`` partition, the undated rows in one NULL
     partition."""

@@ -19,7 +19,7 @@ from isobar.operators.monthly import (
 from isobar.plans.clean import clean_rows
 from isobar.plans.ingest import READ_WEATHER_LINES_SQL, first_deliveries
 from isobar.session import run_dir
-from isobar.sinks import write_monthly_text, write_report_text
+from isobar.sinks import write_monthly_text, write_parquet, write_report_text
 from isobar.sources.feed import read_weather_lines as read_line_records
 from isobar.sources.files import read_district_lookup, read_monthly_text, read_weather_text_lines
 from isobar.sources.tables import read_feed_lines, read_locations, read_observations
@@ -118,17 +118,30 @@ def run_peak_report(spark: SparkSession, monthly_text: str, out: str) -> DataFra
     return report
 
 
+def stored_monthly(monthly: DataFrame, path: str) -> DataFrame:
+    """Write monthly rows as Parquet and read them back in the order of the report key.
+
+    Texts and results then come from the same aggregation, and rows keep names that
+    the key/value text cannot hold, such as one with a tab.
+    """
+    write_parquet(monthly, path)
+    return sort_by_report_key(monthly.sparkSession.read.parquet(path))
+
+
 def monthly_district_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write the monthly key/value text and return its rows."""
     out = run_dir(spark, "monthly_district_table")
-    run_monthly_table(read_observations(spark, source_dir), read_locations(spark, source_dir), out)
-    return sort_by_report_key(read_monthly_text(spark, out))
+    monthly = stored_monthly(monthly_table(read_observations(spark, source_dir), read_locations(spark, source_dir)), f"{out}/rows")
+    write_monthly_text(monthly, f"{out}/text")
+    return monthly
 
 
 def monthly_district_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write the sentence report and return it with its key columns."""
     out = run_dir(spark, "monthly_district_report")
-    report = run_monthly_report(read_observations(spark, source_dir), read_locations(spark, source_dir), out)
+    monthly = stored_monthly(monthly_table(read_observations(spark, source_dir), read_locations(spark, source_dir)), f"{out}/rows")
+    report = monthly_report(monthly)
+    write_report_text(report, f"{out}/text")
     return report
 
 
@@ -190,21 +203,10 @@ def monthly_district_table_from_feed(spark: SparkSession, source_dir: str) -> Da
     """Job: the monthly district table computed from the delivered files,
     written as key/value text."""
     out = run_dir(spark, "monthly_district_table_from_feed")
-    monthly = monthly_table_from_feed(read_feed_lines(spark, source_dir), read_locations(spark, source_dir))
-    write_monthly_text(monthly, out)
-    return sort_by_report_key(read_monthly_text(spark, out))
-
-
-def monthly_sentences(monthly: DataFrame) -> DataFrame:
-    """Add the monthly report ``sentence`` to monthly district rows."""
-    return monthly.withColumn(
-        "sentence", monthly_sentence("district", "total_precipitation_hours", "mean_temperature", "month")
-    )
-
+    monthly = stored_monthly(monthly_table_from_feed(read_feed_lines(spark, source_dir), read_locations(spark, source_dir)), f"{out}/rows")
+    write_monthly_text(monthly, f"{out}/text")
+    return monthly
 
-def peak_sentences(peak: DataFrame) -> DataFrame:
-    """Add the peak report ``sentence`` to peak rows."""
-    return peak.withColumn("sentence", peak_sentence("month", "year", "total_precipitation_hours"))
 
 # Reference SQL (DuckDB) for the sentence report, over ``observations`` and
 # ``locations``.
