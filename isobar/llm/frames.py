@@ -1,23 +1,13 @@
 """Small helpers that the text operators share."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from isobar.session import shared_dir
+from isobar.sinks import stored
+
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a stored table."""
     table = spark.read.parquet(f"{sf_dir}/{name}.parquet")
     return table.select(*columns) if columns else table
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: an executor lost later costs only a read.
-    """
-    path = f"{shared_dir(frame.sparkSession)}/isobar/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
