@@ -238,7 +238,9 @@ def repeated_spans(texts: DataFrame, dealt: DataFrame, window: int = WINDOW, anc
     parts = dealt.join(shared, KEY, "left").mapInArrow(part_batches(window, anchor), PARTS)
     descending = parts.repartition("shard").sortWithinPartitions("shard", F.desc("doc_id"))
     marked = descending.mapInArrow(later_batches(window), f"{PARTS}, comes_again binary")
-    repeats = marked.sortWithinPartitions("shard", *KEY, "start").mapInArrow(repeat_batches(window), "doc_id long, text_hash long, text_check int, start int, end int")
+    # shuffled again, so that a task runs only one of the two passes and its Python worker
+    ascending = marked.repartition("shard").sortWithinPartitions("shard", *KEY, "start")
+    repeats = ascending.mapInArrow(repeat_batches(window), "doc_id long, text_hash long, text_check int, start int, end int")
     return repeats.unionAll(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
