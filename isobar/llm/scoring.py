@@ -36,12 +36,13 @@ RATE = 8.0
 STEP = 8192
 BLOCK = 16384
 PART = 1024
+TINY = 1e-37
 
 
 def descend(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
     """Move a softmax layer towards ``targets``; returns the step for ``hidden``."""
     error = exponentials(layer, hidden)[0]
-    error *= (-rate / error.sum(axis=1))[:, None]
+    error *= (-rate / np.maximum(error.sum(axis=1), TINY))[:, None]
     error[np.arange(len(targets)), targets] += rate
     inner = error @ layer.T
     layer += hidden.T @ error
@@ -49,21 +50,21 @@ def descend(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray, rate: fl
 
 
 def exponentials(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The exponentials of a layer's outputs, scaled so that the largest is 1, and the outputs of ``targets`` before that."""
+    """The exponentials of a layer's outputs, scaled so that the largest of all is 1, and the outputs of ``targets`` before that."""
     result = hidden @ layer
-    result -= result.max(axis=1)[:, None]
+    result -= result.max()
     chosen = result[np.arange(len(result)), targets]
     return np.exp(result, out=result), chosen
 
 
 def log_softmax(layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
     found, chosen = exponentials(layer, hidden, targets)
-    return chosen - np.log(found.sum(axis=1))
+    return chosen - np.log(np.maximum(found.sum(axis=1), TINY))
 
 
 def by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs, with its places."""
-    order = np.argsort(groups, kind="stable")
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
     ends = np.cumsum(np.bincount(groups)).tolist()
     for group, (a, b) in enumerate(zip([0, *ends], ends)):
         if a < b:
@@ -125,7 +126,7 @@ class Network:
         side = len(self.mixing) // self.embedding.shape[1] // 2
         tokens = self.tokens(words.hashes)
         text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        around = np.full((len(tokens), 2 * side), len(self.uses), np.int32)
+        around = np.full((len(tokens), 2 * side), len(self.uses), np.min_scalar_type(len(self.uses)))  # small integers sort fast
         for i, shift in enumerate([s for s in range(-side, side + 1) if s]):
             a, b = (slice(-shift, None), slice(None, shift)) if shift < 0 else (slice(None, -shift), slice(shift, None))
             same = text_of[a] == text_of[b]
