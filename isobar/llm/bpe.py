@@ -198,7 +198,8 @@ def encode_text(text: Column | str, path: str) -> Column:
         return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "array<int>")(text)
+    # a deterministic function would run again for every use of its ids
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, path: str) -> Column:
