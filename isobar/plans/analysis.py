@@ -1,4 +1,4 @@
-"""Jobs that judge the record: stations against their neighbours, restated months, droughts, trends, and quantiles of any period."""
+"""Jobs that judge the record: stations against their neighbours, restated months, droughts, trends, quantiles of any period, similar days, and forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from isobar.operators import trends
 from isobar.operators.breaks import break_points
 from isobar.operators.daily import district_days
 from isobar.operators.dedup import observation_dedup
+from isobar.operators.forecast import forecast_temperatures
 from isobar.operators.monthly import filter_month
 from isobar.operators.neighbours import climate_grid, neighbour_differences, suspicious_readings
+from isobar.operators.similar_days import MEASURES, similar_days
 from isobar.operators.storms import storm_events
 from isobar.plans.clean import clean_rows
 from isobar.schemas import MODEL_FEATURES, MODEL_LABEL
@@ -48,6 +50,16 @@ def regional_storm_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return storm_events(_days(spark, source_dir, ["precipitation_sum"]), read_locations(spark, source_dir))
 
 
+def similar_weather_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: for each day the five days of other years with the most similar weather across the network."""
+    return similar_days(_days(spark, source_dir, MEASURES), read_locations(spark, source_dir))
+
+
+def daily_temperature_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: forecast each station's maximum temperature at the start of the day, tested on the latest year."""
+    return forecast_temperatures(read_observations(spark, source_dir), read_locations(spark, source_dir), run_dir(spark, "temperature_forecast"))
+
+
 def monthly_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: how each district-month's figures changed after they were first reported."""
     return trends.restated_months(read_observations(spark, source_dir), read_locations(spark, source_dir))

@@ -131,3 +131,44 @@ select min(date) as start_date, arg_min(location_id, (date, location_id)) as fir
        count(*) as station_days, max(mm) as peak_mm, arg_max(location_id, (mm, -location_id)) as peak_location_id
 from storms join wet using (date, location_id) group by storm
 """
+
+SIMILAR_WEATHER_DAYS_SQL = DAYS_CTES + """
+, measured as (
+  select location_id, date, case when not isnan(temperature_mean) then temperature_mean::double end as t,
+         case when not isnan(precipitation_hours) then precipitation_hours::double end as p
+  from days where location_id in (select location_id from places)
+), apart as (
+  select location_id, date, t - avg(t) over usual as t, p - avg(p) over usual as p
+  from measured window usual as (partition by location_id, month(date))
+), scaled as (
+  select location_id, date, coalesce(t / (select sqrt(avg(t * t)) from apart), 0) as t, coalesce(p / (select sqrt(avg(p * p)) from apart), 0) as p from apart
+), patterns as (
+  select date, list(coalesce(t, 0) order by location_id) || list(coalesce(p, 0) order by location_id) as pattern, sqrt(sum(t * t + p * p)) as length
+  from (select distinct date from scaled) cross join (select distinct location_id from scaled) left join scaled using (location_id, date)
+  group by date having length > 0
+), pairs as (
+  select a.date, b.date as similar_date, round(list_dot_product(a.pattern, b.pattern) / (a.length * b.length), 12) as similarity
+  from patterns a join patterns b on year(a.date) <> year(b.date)
+)
+select date, (row_number() over best)::integer as rank, similar_date, similarity from pairs
+window best as (partition by date order by similarity desc, similar_date) qualify rank <= 5
+"""
+
+# What was known at the start of each day of the latest year, from all rows that had arrived by then.
+LATEST_KNOWN_TEMPERATURE_SQL = DAYS_CTES + """
+, valid as (
+  select location_id, date, temperature_max::double as observed from days
+  where temperature_max is not null and not isnan(temperature_max) and location_id in (select location_id from places)
+), wanted as (
+  select * from valid where year(date) = (select max(year(date)) from valid)
+), landed as (
+  select * replace (case when regexp_matches(date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') then try_strptime(date, '%m/%d/%Y')::date end as date) from observations
+), before as (
+  select w.location_id, w.date, l.date as earlier, arg_max({'value': l.temperature_max::double}, (l.received_at, l.source_file, l.line_no)).value as value
+  from wanted w join landed l on l.location_id = w.location_id and l.date < w.date and l.received_at < w.date
+  group by all
+), known as (
+  select location_id, date, arg_max(value, earlier) as latest_known from before where value is not null and not isnan(value) group by all
+)
+select location_id, date, observed, latest_known from wanted left join known using (location_id, date)
+"""

@@ -24,6 +24,7 @@ CASES = [
     (analysis.district_drought_index, analysis_sql.DISTRICT_DROUGHT_INDEX_SQL),
     (analysis.district_temperature_trend, analysis_sql.DISTRICT_TEMPERATURE_TREND_SQL),
     (analysis.regional_storm_events, analysis_sql.REGIONAL_STORM_EVENTS_SQL),
+    (analysis.similar_weather_days, analysis_sql.SIMILAR_WEATHER_DAYS_SQL),
 ]
 
 
