@@ -82,15 +82,21 @@ class Pieces(dict):
         return ids
 
 
+def read_tokens(path: str) -> tuple[dict, dict[int, bytes]]:
+    """A tokenizer file's content, and the bytes of every token that is not special."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    special = {token["id"] for token in stored["added_tokens"]}
+    return stored, {i: bytes(map(byte_of.__getitem__, token)) for token, i in stored["model"]["vocab"].items() if i not in special}
+
+
 class ByteVocabulary:
-    """A byte-level BPE vocabulary from a tokenizer file."""
+    """A byte-level BPE vocabulary from a tokenizer file, for encoding."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            stored = json.load(file)
-        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        stored, self.token_bytes = read_tokens(path)
         ids = stored["model"]["vocab"]
-        self.token_bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in ids.items()}
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.ranks: dict[tuple[int, int], int] = {}
@@ -102,8 +108,7 @@ class ByteVocabulary:
             self.ranks[ids[left], ids[right]] = rank
             if token not in self.parts:
                 self.parts[token], self.formed[token] = (ids[left], ids[right]), rank
-        self._index(set(ids.values()) - set(self.special.values()))
-        self.token_bytes.update((i, content.encode()) for content, i in self.special.items())
+        self._index(set(self.token_bytes))
         self.pieces = Pieces(self.encode_piece)
         self.fits = lru_cache(maxsize=MAX_CACHED)(self._fits)
 
@@ -175,10 +180,6 @@ class ByteVocabulary:
         parts += map(ids, pieces_of(text[at:]))
         return b"".join(parts)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> ByteVocabulary:
@@ -186,40 +187,67 @@ def vocabulary(path: str) -> ByteVocabulary:
     return ByteVocabulary(path)
 
 
+@lru_cache(maxsize=1)
+def all_token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token, special ones included: all that decoding needs."""
+    stored, tokens = read_tokens(path)
+    return tokens | {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+
+
+def encode_array(texts: pa.Array, path: str) -> pa.Array:
+    encoder, chunks = vocabulary(path), []
+    for begin, end in text_slices(texts):
+        ids = [encoder.encode(t or "") for t in texts.slice(begin, end - begin).to_pylist()]
+        offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
+        chunks.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+    return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
+
+
+def decode_array(ids: pa.Array, path: str) -> pa.Array:
+    token = all_token_bytes(path).__getitem__
+    texts = (b"".join(map(token, row.values.to_numpy().tolist() if row.is_valid else ())) for row in ids)
+    return pa.array((text.decode("utf-8", "replace") for text in texts), pa.string())
+
+
 def encode_text(text: Column | str, path: str) -> Column:
     """The token ids of a whole text by the byte-level tokenizer file at ``path``, without added tokens; null and empty texts have none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, chunks = vocabulary(path), []
-        for begin, end in text_slices(texts):
-            ids = [encoder.encode(t or "") for t in texts.slice(begin, end - begin).to_pylist()]
-            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            chunks.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
-        return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
-
-    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+        return encode_array(texts, path)
+
     # a deterministic function would run again for every use of its ids
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, path: str) -> Column:
-    """The text that token ids stand for, special tokens included; null gives an empty text."""
+    """The text that token ids stand for, special tokens included; null gives an empty text.
+
+    Bytes that are no UTF-8 become replacement characters.
+    """
 
     def decode(ids: pa.Array) -> pa.Array:
-        decoder = vocabulary(path)
-        return pa.array((decoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids), pa.string())
+        return decode_array(ids, path)
 
-    decode.__annotations__ = {"ids": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string")(ids)
 
 
+def round_trip(text: Column | str, path: str) -> Column:
+    """A struct of a text's ``ids`` and the text ``decoded`` from them, without sending the ids to a second worker."""
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encode_array(texts, path)
+        return pa.StructArray.from_arrays([ids, decode_array(ids, path)], ["ids", "decoded"])
+
+    return F.arrow_udf(encode_and_decode, "ids array<int>, decoded string").asNondeterministic()(text)
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored document encoded and decoded again: its number of ids and digests of the ids and of the decoded text."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = read_table(spark, sf_dir, "documents", "doc_id", "text").select("doc_id", encode_text("text", path).alias("ids"))
+    encoded = read_table(spark, sf_dir, "documents", "doc_id", "text").select("doc_id", round_trip("text", path).alias("found"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

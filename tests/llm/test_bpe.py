@@ -33,6 +33,7 @@ def test_ids_and_texts_equal_the_library(spark, library, texts):
     rows = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)
     encoded = rows.select("doc_id", bpe.encode_text("text", path).alias("ids")).select("*", bpe.decode_ids("ids", path).alias("text"))
     found = {row.doc_id: (row.ids, row.text) for row in encoded.collect()}
+    assert found == {row.doc_id: (row.found.ids, row.found.decoded) for row in rows.select("doc_id", bpe.round_trip("text", path).alias("found")).collect()}
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
