@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import read_table
+from isobar.llm.frames import read_table, stored
 
 MIN_SHARE = 0.7
 
@@ -296,7 +296,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(vote_batches, "host string, path string").dropna()
     votes = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
     winners = votes.groupBy("host").agg(F.min(F.struct(-F.col("votes"), "path"))["path"].alias("path"))
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(text_batches, "page_id long, url string, text string")
+    # Spark knows the size of a written table, so it sends a small one to the pages and not all pages to their hosts
+    return pages.join(stored(winners, "host-paths"), "host", "left").select("page_id", "url", "html", "path").mapInArrow(text_batches, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
