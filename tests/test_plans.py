@@ -1,8 +1,10 @@
 """Physical plans: the station list is broadcast, the peak is a top-k,
-filters and projections reach the scan, and no Python UDF runs."""
+filters and projections reach the scan, no Python UDF runs, and what
+several steps read is computed once."""
 
 import pytest
 
+from isobar.operators.clustering import climate_zones
 from isobar.operators.dedup import observation_dedup
 from isobar.operators.locations import attach_locations
 from isobar.operators.monthly import peak_precipitation
@@ -57,3 +59,19 @@ def test_no_python_udf(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.01"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_climate_zones_compute_profiles_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # made-up stations: odd ids are cool and wet, even ids warm and dry
+    rows = [(i, 12.0 + i / 100, 900.0 + i, 11.0) if i % 2 else (i, 28.0 + i / 100, 200.0 + i, 21.0) for i in range(20)]
+    profiles = spark.createDataFrame(rows, "location_id long, mean_temp double, yearly_precip_hours double, mean_radiation double")
+    zones = climate_zones(profiles.mapInArrow(counted, profiles.schema), k=2).collect()
+    assert sorted((r.location_id, r.zone) for r in zones) == [(i, 1 if i % 2 else 2) for i in range(20)]
+    assert computed.value == len(rows)
