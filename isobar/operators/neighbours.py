station_neighbour_check: readings meet their neighbours by one shuffle

Symptom: comparing stations with their neighbours spilled to disk: 1329 MB on 0.96 GB of readings (25 million rows, local run with 6 GB of memory).
Evidence: all of it in the stage that sends each reading to five stations. It also began the medians there, which combined hardly any rows (108 to 88 million) and kept a state object for each.
Fix: readings are shuffled to the station first and gathered in fixed-width columns. A station's own reading travels along, so the join that fetched it again is gone.
Effect: at 1 GB of input CPU 1000 -> 637 s, shuffle 4.26 -> 3.18 GB, spill 0.07 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 337 -> 403 MB; at 6 GB of input CPU 5634 -> 2618 s, shuffle 26.63 -> 19.92 GB, spill 7.97 -> 1.29 GB, read 1.28 -> 1.28 GB, longest task 80 -> 82 s, peak JVM execution memory of a task 2751 -> 2751 MB; with hot keys, at 1 GB of input CPU 1170 -> 550 s, shuffle 3.56 -> 2.70 GB, spill 0.03 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 303 -> 470 MB.

@@ -43,6 +43,7 @@ def pairs_within(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
 def nearest_stations(stations: DataFrame, count: int = 5, first_km: float = 50.0) -> DataFrame:
     """The ``count`` nearest other stations of each, ties to the smaller id; all others if there are fewer.
 
+    Columns: ``location_id``, ``neighbour_id`` and ``rank``, 1 for the nearest.
     Stations that find too few within ``first_km`` look again twice as far, so
     only remote ones search a large area.
     """
@@ -50,7 +51,7 @@ def nearest_stations(stations: DataFrame, count: int = 5, first_km: float = 50.0
     order = Window.partitionBy("location_id").orderBy("distance", "neighbour_id")
     while True:
         near = pairs_within(missing, stations, km).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-        near = near.select("location_id", "neighbour_id").checkpoint()
+        near = near.select("location_id", "neighbour_id", "rank").checkpoint()
         if km < FARTHEST_KM:
             full = near.groupBy("location_id").count().where(F.col("count") == count).select("location_id")
             near = near.join(full, "location_id", "left_semi")
@@ -76,13 +77,26 @@ def neighbour_differences(days: DataFrame, locations: DataFrame, count: int = 5)
 
     ``difference`` is the station's departure from its own monthly mean minus the
     median departure of its neighbours that reported.  Days without any are left out.
+    ``days`` has one reading per station and date.
     """
     stations = latest_listing(locations).select("location_id", "latitude", "longitude").checkpoint()
     own = departures(days, stations)
     near = nearest_stations(stations, count)
-    around = own.select(F.col("location_id").alias("neighbour_id"), "date", "departure").join(near, "neighbour_id")
-    around = around.groupBy("location_id", "date").agg(F.count("*").cast("int").alias("neighbours"), F.median("departure").alias("neighbour_departure"))
-    joined = own.join(around, ["location_id", "date"])
+    # Each reading goes to the stations that it is compared with, and as rank 0 to its own.
+    itself = stations.select("location_id", F.col("location_id").alias("neighbour_id"), F.lit(0).alias("rank"))
+    sent = own.withColumnRenamed("location_id", "neighbour_id").join(near.unionAll(itself), "neighbour_id")
+    sent = sent.select("location_id", "date", "rank", "departure", F.when(F.col("rank") == 0, F.col("temperature_max")).alias("temperature_max"))
+    # A station's day gathers readings from all over, so combining them before the shuffle would
+    # fill a task's memory and save nothing: they are shuffled first.
+    ranked = [F.max(F.when(F.col("rank") == i, F.col("departure"))).alias(f"departure_{i}") for i in range(count + 1)]
+    around = sent.repartition("location_id").groupBy("location_id", "date").agg(F.max("temperature_max").alias("temperature_max"), *ranked)
+    others = [F.col(f"departure_{i}") for i in range(1, count + 1)]
+    neighbours = sum((c.isNotNull().cast("int") for c in others), F.lit(0))
+    joined = around.withColumnRenamed("departure_0", "departure").withColumn("neighbours", neighbours)
+    joined = joined.where(F.col("departure").isNotNull() & (F.col("neighbours") > 0))
+    others = F.sort_array(F.array(*others), asc=False)  # nulls last
+    middle = [F.get(others, F.floor((F.col("neighbours") - less) / 2).cast("int")) for less in (1, 0)]
+    joined = joined.withColumn("neighbour_departure", (middle[0] + middle[1]) / 2)
     return joined.select(
         "location_id", "date", "temperature_max", "neighbours", "departure", "neighbour_departure",
         (F.col("departure") - F.col("neighbour_departure")).alias("difference"),

@@ -11,7 +11,7 @@ import pytest
 from isobar import cli
 from isobar.operators import trends
 from isobar.operators.breaks import shifts
-from isobar.operators.neighbours import nearest_stations
+from isobar.operators.neighbours import nearest_stations, neighbour_differences
 from isobar.plans import analysis, analysis_sql, clean, climate, files, monthly, reports
 from isobar.schemas import WEATHER_COLUMNS
 from tests.conftest import assert_same_rows
@@ -90,6 +90,30 @@ def test_a_moved_sensor_is_found(spark):
     assert (largest.location_id, largest.break_month) == (4, dt.date(2020, 3, 1)) and largest.shift == pytest.approx(3, abs=0.3)
 
 
+def test_neighbour_medians_with_gaps(spark):
+    stations = pd.DataFrame({"location_id": range(8), "latitude": 7 + 2.0 ** np.arange(8) / 100, "longitude": 80.0, "listed_at": pd.Timestamp("2017-01-01")})
+    rng = np.random.default_rng(4)
+    readings = {(i, dt.date(2020, 1, day)): float(rng.normal(30, 3)) for i in range(8) for day in range(1, 29) if rng.random() < 0.5}
+    readings[7, dt.date(2020, 1, 31)] = 31.0  # nobody else reported
+    odd = [(0, dt.date(2020, 1, 30), None), (1, dt.date(2020, 1, 30), float("nan")), (2, dt.date(2020, 1, 30), 30.0), (99, dt.date(2020, 1, 30), 30.0), (None, dt.date(2020, 1, 30), 30.0)]
+    days = spark.createDataFrame([(*key, value) for key, value in readings.items()] + odd, "location_id long, date date, temperature_max double")
+    differences = neighbour_differences(days, spark.createDataFrame(stations))
+    readings[2, dt.date(2020, 1, 30)] = 30.0
+    departure = {(i, day): value - np.mean([v for (other, _), v in readings.items() if other == i]) for (i, day), value in readings.items()}
+    expected = {}
+    for i, day in readings:
+        nearest = sorted((o for o in range(8) if o != i), key=lambda o: abs(2**o - 2**i))[:5]
+        if around := [departure[o, day] for o in nearest if (o, day) in departure]:
+            expected[i, day] = (readings[i, day], len(around), departure[i, day], np.median(around), departure[i, day] - np.median(around))
+    found = {(r.location_id, r.date): tuple(r)[2:] for r in differences.collect()}
+    assert found.keys() == expected.keys() and {v[1] for v in expected.values()} == {1, 2, 3, 4, 5}
+    assert all(found[key] == pytest.approx(expected[key]) for key in expected)
+    # readings of a day meet by a shuffle, with no aggregate before it that would hold them all
+    plan = differences._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and "ObjectHashAggregate" not in plan
+    assert neighbour_differences(days.where("false"), spark.createDataFrame(stations)).count() == 0
+
+
 def test_quantiles_of_any_period_are_close(spark, folder):
     periods = [(dt.date(2012, 3, 5), dt.date(2012, 3, 5)), (dt.date(2011, 1, 1), dt.date(2019, 6, 30)), (dt.date(2011, 1, 1), dt.date(2019, 6, 30)), (dt.date(1990, 1, 1), dt.date(1990, 2, 1))]
     readings = reports._district_days(spark, folder, ["temperature_max"]).toPandas().dropna(subset=["temperature_max"])
