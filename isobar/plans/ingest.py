weather_reports_from_files: delivered lines are shuffled once

Symptom: the reports from delivered files wrote and read over five times their input in shuffles: 1138 and 1144 MB on 0.2 GB of lines (3.2 million, local run).
Evidence: choosing the first delivery of each file took two shuffles of the full text, one to join and one to drop copies, both for the clean table and for the monthly figures.
Fix: the join key now also brings together all copies of a line, so one shuffle does both; files are cut into blocks of lines, so a large one spreads over tasks. The monthly figures read their few fields before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 744 s, shuffle 1.21 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 145 -> 147 MB; at 6 GB of input CPU 2757 -> 2796 s, shuffle 7.42 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.01 GB, longest task 41 -> 61 s, peak JVM execution memory of a task 403 -> 548 MB; with hot keys, at 1 GB of input CPU 700 -> 760 s, shuffle 1.20 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 145 -> 146 MB.

@@ -1,7 +1,7 @@
 """Delivered-file jobs: typed and line-path reads, line validation with
 quarantine, per-file audit and the once-per-file ingest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.operators.quality import delivery_file_audit as audit_files
@@ -39,6 +39,7 @@ from t
 """
 
 INGEST_COLUMNS = ["file_name", "line_no", "received_at"]
+BLOCK_LINES = 10_000
 
 
 def weather_line_validation_rows(feed: DataFrame) -> DataFrame:
@@ -57,19 +58,27 @@ def run_line_validation(feed: DataFrame, quarantine: str) -> DataFrame:
     return statuses.select(*INGEST_COLUMNS, "status")
 
 
-def first_deliveries(feed: DataFrame, registry: DataFrame = None) -> DataFrame:
+def first_deliveries(feed: DataFrame, registry: DataFrame = None, read=None) -> DataFrame:
     """Lines of the earliest delivery of each file name, copies removed.
 
     A name in ``registry`` stands for the delivery recorded there: the rest
     of that delivery is taken, any other delivery of the name is not.
+    With ``read``, the result has what it makes of the lines, each by itself: fields
+    take less room in the shuffle than the text.
     """
-    first = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    # Lines are shuffled once, in blocks of their file, so a large file spreads over tasks.  What the
+    # join needs together then also holds all copies of a line.
+    block = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(0)).alias("block")
+    lines = (feed if read is None else read(feed)).select("*", block)
+    first = feed.groupBy("file_name", block).agg(F.min("received_at").alias("received_at"))
+    first = first.withColumn("received_at", F.min("received_at").over(Window.partitionBy("file_name")))
     if registry is not None:
         known = registry.groupBy("file_name").agg(F.min("received_at").alias("loaded_at"))
         first = first.join(known, "file_name", "left").select(
-            "file_name", F.coalesce("loaded_at", "received_at").alias("received_at")
+            "file_name", "block", F.coalesce("loaded_at", "received_at").alias("received_at")
         )
-    return feed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    keys = ["file_name", "received_at", "block"]
+    return lines.join(first, keys, "left_semi").dropDuplicates([*keys, "line_no"]).drop("block")
 
 
 def ingest_batch(feed: DataFrame, ledger: BatchLedger, batch: int) -> None:

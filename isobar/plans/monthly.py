@@ -193,7 +193,7 @@ def monthly_table_from_feed(feed: DataFrame, locations: DataFrame) -> DataFrame:
     """The monthly district table from delivered files by the line-path
     rules: each line of the earliest delivery of a file counts once, and
     station ids match as trimmed text, so ``01`` is not station 1."""
-    readings = filter_since_year(read_line_records(first_deliveries(feed)))
+    readings = first_deliveries(feed, read=lambda lines: filter_since_year(read_line_records(lines)))
     lookup = district_lookup(locations).select(F.col("location_id").cast("string").alias("location_id"), "district")
     named = attach_district(readings, lookup, "inner")
     return sort_by_report_key(district_monthly(named)).select(*MONTHLY_COLUMNS)

@@ -2,15 +2,17 @@
 run stops, the next runs end at the table that one full run gives."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from isobar.operators.dedup import observation_dedup
 from isobar.plans.incremental import refresh_monthly_table, stored_monthly_table, upsert_days
-from isobar.plans.ingest import ingest_batch, ingested_weather
+from isobar.plans.ingest import first_deliveries, ingest_batch, ingested_weather
 from isobar.plans.monthly import monthly_table
 from isobar.sinks.ledger import BatchLedger
+from isobar.sources.feed import read_weather_lines
 from tests.conftest import assert_same_rows
 
 
@@ -107,6 +109,27 @@ def test_delivery_split_over_batches_loads_once_in_full(spark, scratch):
     assert sorted(loaded) == [(n, first) for n in range(2, 10)]
 
 
+def test_first_deliveries_shuffle_each_line_once(spark):
+    # made-up lines; the second delivery of "a" goes on further than the first
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    usable = "1,5/1/2015,0,31,22,25.5,,,,,,,,3"
+    rows = [("a", n, usable, early) for n in (1, 1, 2, 9_999, 10_000, 35_000)] + [("a", n, "again", late) for n in (1, 10_001, 70_000)]
+    rows += [("b", 20_000, "", late), ("b", None, usable, late), ("b", None, usable, late), ("b", 1, usable, None), ("c", 1, usable, None), (None, 1, usable, early)]
+    feed = spark.createDataFrame(rows, "file_name string, line_no int, line string, received_at timestamp_ntz")
+    kept = {("a", n, usable) for n in (1, 2, 9_999, 10_000, 35_000)} | {("b", 20_000, ""), ("b", None, usable)}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = first_deliveries(feed)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, found.select("file_name", "line_no", "line").collect())) == sorted(str(r) for r in spark.createDataFrame(list(kept), "file_name string, line_no int, line string").collect())
+        assert not re.search(r"hashpartitioning\([^)]*line_no", plan)  # copies already meet where the files are joined
+        assert_same_rows(first_deliveries(feed, read=read_weather_lines).collect(), read_weather_lines(found).select("file_name", "received_at", "line_no", "location_id", "date", "year", "month", "temperature_mean", "precipitation_hours").collect())
+        assert first_deliveries(feed.where("false")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_ledger_hides_uncommitted_and_rewrites_replays(spark, scratch):
     ledger = BatchLedger(spark, f"{scratch}/ledger")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
