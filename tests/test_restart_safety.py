@@ -153,6 +153,26 @@ def test_ledger_upsert_replaces_keys_null_included(spark, scratch):
     assert sorted(tuple(r) for r in ledger.newest("t").na.fill(0).collect()) == [(0, 6), (1, 10), (2, 21), (3, 30)]
 
 
+def test_ledger_upsert_computes_updates_once(spark, scratch):
+    ledger, schema = BatchLedger(spark, scratch), "k int, v int"
+    ledger.upsert("t", spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 5), (None, 6), (4, 40)], schema), ["k"], 0)
+    ledger.commit(0)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    updates = spark.sparkContext.parallelize([(1, None), (3, 30), (3, 31), (None, 7)], 2).map(count)
+    ledger.upsert("t", spark.createDataFrame(updates, schema), ["k"], 1)
+    ledger.commit(1)
+    assert_same_rows(ledger.newest("t").collect(), [(1, None), (2, 20), (3, 30), (3, 31), (None, 7), (4, 40)])
+    assert computed.value == 4
+    ledger.upsert("t", spark.createDataFrame([], schema), ["k"], 2)
+    ledger.commit(2)
+    assert ledger.newest("t").count() == 6
+
+
 def test_written_daily_table_feeds_the_reports(spark, data_root, scratch):
     from isobar.operators import daily
     from isobar.plans.reports import read_daily_table, write_daily_table
